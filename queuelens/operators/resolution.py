@@ -108,7 +108,7 @@ def status_columns(as_of=None) -> dict[str, Column]:
     return {"deadline": dl, "status": status}
 
 
-def _outcome_columns() -> dict[str, Column]:
+def outcome_columns() -> dict[str, Column]:
     status = F.col("status")
     done = status == F.lit(COMPLETED)
     return {
@@ -149,7 +149,7 @@ def resolve(requests: DataFrame, replies: DataFrame, as_of=None, keep: tuple[str
     joined = req.join(fr, "request_id", "left").withColumn(
         "reply_rows", F.coalesce(F.col("reply_rows"), F.lit(0).cast("long"))
     )
-    return joined.withColumns(status_columns(as_of)).withColumns(_outcome_columns())
+    return joined.withColumns(status_columns(as_of)).withColumns(outcome_columns())
 
 
 OUTCOME_COLUMNS = ["request_id", "node", "submitted_at", "status", "result", "resolved_at", "latency_us"]
