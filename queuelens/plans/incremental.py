@@ -24,14 +24,16 @@ from queuelens.functions.sizing import scratch_path
 from queuelens.operators.resolution import OUTCOME_COLUMNS, outcome_columns, status_columns
 from queuelens.sources import read_table
 
-_FIRST = F.struct("replied_at", F.col("result").isNull().alias("null_result"), "result")
+def _first_order():
+    """Order of replies: earliest ``replied_at``, then lower result, null result last."""
+    return F.struct("replied_at", F.col("result").isNull().alias("null_result"), "result")
 
 
 def _batch_groups(requests: DataFrame, replies: DataFrame) -> DataFrame:
     req = requests.groupBy("request_id").agg(
         F.max(F.struct("submitted_at", "node", "timeout_ms", "rejected")).alias("req")
     )
-    rep = replies.groupBy("request_id").agg(F.min(_FIRST).alias("first"))
+    rep = replies.groupBy("request_id").agg(F.min(_first_order()).alias("first"))
     return req.join(rep, "request_id", "full")
 
 
