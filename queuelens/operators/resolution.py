@@ -41,8 +41,14 @@ ROW_TAG = "_row"
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per ``request_id``; rows sharing an id are copies of each other."""
-    return requests.dropDuplicates(["request_id"])
+    """One row per ``request_id``.
+
+    Rows sharing an id are copies of each other, so a distinct over the
+    selected columns keeps exactly one row per id. It plans as a hash
+    aggregation with map-side combining (``dropDuplicates`` on the id alone
+    would need ``first()`` buffers and a sort-based aggregation).
+    """
+    return requests.distinct()
 
 
 def tag_rows(df: DataFrame) -> DataFrame:
