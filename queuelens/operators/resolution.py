@@ -202,25 +202,26 @@ def resolve_with_unmatched(requests: DataFrame, replies: DataFrame) -> tuple[Dat
 
     Returns ``(resolved, unmatched)``: ``resolved`` as :func:`resolve`, and
     every reply row that found no waiting request with its ``reason`` and
-    ``latency_us``. All reply rows pass except the single row that completed
-    its request. That row is identified by its tag, so the anti join is keyed
-    on ``(request_id, tag)`` and a hot id spreads over all partitions.
+    ``latency_us``. Each reply row is joined once to its request's outcome
+    (the resolution is used unfiltered, so both uses share their exchanges);
+    the single row whose tag equals the first reply of a completed request is
+    the one that matched, all others are unmatched.
     """
     tagged = tag_rows(replies)
     resolved = resolve(requests, tagged)
-    winners = resolved.filter(F.col("status") == F.lit(COMPLETED)).select(
-        "request_id", F.col("first_row").alias(ROW_TAG)
-    )
-    admitted = resolved.filter(~F.col("rejected")).select(
-        "request_id", F.col("status").alias("request_status")
+    outcome = resolved.select(
+        "request_id",
+        F.col("status").alias("request_status"),
+        F.col("first_row").alias("winner_row"),
     )
-    rows = tagged.join(winners, ["request_id", ROW_TAG], "left_anti").join(admitted, "request_id", "left")
+    rows = tagged.join(outcome, "request_id", "left")
+    won = (F.col("request_status") == F.lit(COMPLETED)) & (F.col(ROW_TAG) == F.col("winner_row"))
     reason = (
         F.when(F.col("request_status") == F.lit(TIMED_OUT), F.lit("late"))
         .when(F.col("request_status") == F.lit(COMPLETED), F.lit("duplicate"))
         .otherwise(F.lit("unknown"))
     )
-    unmatched = rows.select(
+    unmatched = rows.filter(~F.coalesce(won, F.lit(False))).select(
         "request_id",
         "submitted_at",
         "replied_at",
