@@ -56,3 +56,29 @@ def test_saved_pipeline_scores_like_the_fit(spark, tmp_dir):
     b = {r["request_id"]: r["prediction"] for r in models.score_with_pipeline(reloaded, rows).collect()}
     assert a == b
     assert abs(b["r10"] - (0.5 + 0.02 * 30)) < 1e-6
+
+
+def test_saved_pipeline_scores_a_stream_like_a_table(spark, tmp_dir):
+    from queuelens.sources import read_log_stream
+    from queuelens.streaming.jobs import run_score_stream
+
+    rows = requests_df(spark, [request(f"r{i}", foo="z" * i) for i in range(12)])
+    rows.write.parquet(tmp_dir + "/requests")
+    train = rows.select("request_id", "foo").join(
+        spark.createDataFrame([(f"r{i}", 1.0 + 0.5 * i) for i in range(12)], "request_id string, label double"),
+        "request_id",
+    )
+    model = models.save_and_reload(models.fit_length_pipeline(train), tmp_dir + "/model")
+    table = {r["request_id"]: r["prediction"] for r in models.score_with_pipeline(model, rows).collect()}
+
+    def scorer(df):
+        return models.score_with_pipeline(model, df, "score")
+
+    q = run_score_stream(
+        spark, tmp_dir + "/requests", tmp_dir + "/out", tmp_dir + "/chk", scorer=scorer,
+        query_name="pipeline_scores", available_now=True,
+    )
+    q.awaitTermination()
+    streamed = {r["request_id"]: r["result"] for r in spark.read.parquet(tmp_dir + "/out").collect()}
+    assert streamed == table
+    assert read_log_stream(spark, tmp_dir + "/requests", "requests").isStreaming
