@@ -166,10 +166,10 @@ def request_outcomes(requests: DataFrame, replies: DataFrame, as_of=None) -> Dat
     return resolve(requests, replies, as_of).select(*OUTCOME_COLUMNS)
 
 
-def completed_requests(requests: DataFrame, replies: DataFrame) -> DataFrame:
-    """Requests completed by an on-time first reply, with its result and latency."""
+def completed_requests(requests: DataFrame, replies: DataFrame, as_of=None) -> DataFrame:
+    """Requests completed by an on-time first reply, with its result and latency (optionally as of a time)."""
     return (
-        resolve(requests, replies)
+        resolve(requests, replies, as_of)
         .filter(F.col("status") == F.lit(COMPLETED))
         .select(
             "request_id",
@@ -180,10 +180,13 @@ def completed_requests(requests: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
 
-def timed_out_requests(requests: DataFrame, replies: DataFrame) -> DataFrame:
-    """Requests whose deadline passed with no on-time reply, with the service's message."""
+def timed_out_requests(requests: DataFrame, replies: DataFrame, as_of=None) -> DataFrame:
+    """Requests whose deadline passed with no on-time reply, with the service's message.
+
+    With ``as_of``, only deadlines at or before it count.
+    """
     return (
-        resolve(requests, replies)
+        resolve(requests, replies, as_of)
         .filter(F.col("status") == F.lit(TIMED_OUT))
         .select(
             "request_id",

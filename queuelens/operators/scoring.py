@@ -135,7 +135,7 @@ _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 def conform_features(
     df: DataFrame,
-    schema: T.StructType,
+    schema: T.StructType | str,
     source_col: str = "extra",
     keep: tuple[str, ...] = ("request_id",),
 ) -> DataFrame:
@@ -145,8 +145,11 @@ def conform_features(
     field's type), else from the key of that name in the JSON object in
     ``source_col``. Missing or unconvertible features set ``error`` to
     ``missing:<name>`` or ``bad_cast:<name>`` (the first failing field); the
-    features read from JSON are then null.
+    features read from JSON are then null. ``schema`` is a struct type or its
+    JSON text (as stored in the model registry).
     """
+    if isinstance(schema, str):
+        schema = parse_feature_schema(schema)
     values = []
     problems = []
     for field in schema.fields:

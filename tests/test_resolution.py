@@ -140,3 +140,13 @@ def test_late_replies_measure_lateness(spark):
     reps = [reply("r", 0, 40), reply("r", 0, 41), reply("r", 0, 39)]
     rows = resolution.late_replies(requests_df(spark, reqs), replies_df(spark, reps)).collect()
     assert sorted(r["lateness_us"] for r in rows) == [0, 1000]
+
+
+def test_completed_and_timed_out_as_of(spark):
+    reqs = [request("done", 0, 100), request("expired", 0, 20), request("later", 0, 500)]
+    reps = [reply("done", 0, 10), reply("later", 0, 400)]
+    req_df, rep_df = requests_df(spark, reqs), replies_df(spark, reps)
+    cut = at(300)
+    done = {r["request_id"] for r in resolution.completed_requests(req_df, rep_df, cut).collect()}
+    expired = {r["request_id"] for r in resolution.timed_out_requests(req_df, rep_df, cut).collect()}
+    assert done == {"done"} and expired == {"expired"}
