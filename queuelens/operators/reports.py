@@ -204,22 +204,41 @@ def session_gap() -> str:
     return f"{SESSION_GAP_US + 1} microseconds"
 
 
-def caller_sessions(requests: DataFrame) -> DataFrame:
+def caller_sessions(requests: DataFrame, chunk_us: int = HOUR_US) -> DataFrame:
     """Bursts of each caller's requests separated by more than 30 seconds of silence.
 
     ``session_end`` is the last request's submit time plus 30 seconds.
+    Sessions are first built within each caller and ``chunk_us`` slice of
+    time, so a caller sending a large share of all requests is spread over
+    many tasks. The partial sessions are then stitched per caller where the
+    gap across a slice boundary is 30 seconds or less. A caller has at most
+    one session per 30 seconds of its span, so the stitching window stays
+    small.
     """
-    return (
-        distinct_requests(requests.select("request_id", "caller_id", "submitted_at"))
-        .groupBy("caller_id", F.session_window("submitted_at", session_gap()).alias("s"))
-        .agg(F.count(F.lit(1)).alias("requests"))
-        .select(
+    rows = distinct_requests(requests.select("request_id", "caller_id", "submitted_at"))
+    partial = (
+        rows.groupBy(
             "caller_id",
-            F.col("s.start").alias("session_start"),
-            F.timestamp_micros(F.unix_micros(F.col("s.end")) - F.lit(1)).alias("session_end"),
-            "requests",
+            floor_time("submitted_at", chunk_us).alias("chunk"),
+            F.session_window("submitted_at", session_gap()).alias("s"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min("submitted_at").alias("first_at"),
+            F.max("submitted_at").alias("last_at"),
         )
     )
+    order = Window.partitionBy("caller_id").orderBy("first_at", "last_at")
+    gap = micros_between(F.col("first_at"), F.lag("last_at").over(order))
+    starts = partial.withColumn("new", F.when(gap.isNull() | (gap > SESSION_GAP_US), 1).otherwise(0))
+    stitched = starts.withColumn(
+        "sid", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    return stitched.groupBy("caller_id", "sid").agg(
+        F.min("first_at").alias("session_start"),
+        F.timestamp_micros(F.unix_micros(F.max("last_at")) + F.lit(SESSION_GAP_US)).alias("session_end"),
+        F.sum("n").alias("requests"),
+    ).select("caller_id", "session_start", "session_end", "requests")
 
 
 def timeout_rate_alerts(
