@@ -24,12 +24,25 @@ def write_stream(
     trigger: str | None = None,
     available_now: bool = False,
     output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a stream that appends Parquet files to ``path``.
 
     ``trigger`` is a processing-time interval such as ``"10 seconds"``;
     ``available_now`` instead reads everything present and stops.
+    ``state_partitions`` sets the number of shuffle and state partitions of a
+    query starting without a checkpoint (Spark fixes it at the first start and
+    keeps it in the checkpoint); the session's setting is left unchanged.
     """
+    if state_partitions is not None:
+        conf = df.sparkSession.conf
+        key = "spark.sql.shuffle.partitions"
+        before = conf.get(key)
+        conf.set(key, str(state_partitions))
+        try:
+            return write_stream(df, path, checkpoint, query_name, trigger, available_now, output_mode)
+        finally:
+            conf.set(key, before)
     writer = (
         df.writeStream.format("parquet")
         .outputMode(output_mode)
