@@ -200,8 +200,9 @@ def lost_requests(requests: DataFrame, replies: DataFrame, runs: DataFrame, buck
         )
     ).join(replies.select("request_id"), "request_id", "left_anti")
     lost = lost.withColumn("bucket", _bucket_of("submitted_at", bucket_us))
-    # A run still going covers up to the latest lost request; one scalar bound.
-    latest = lost.agg(F.max(F.unix_micros("submitted_at"))).first()[0]
+    # A run still going covers up to the latest request in the log; one scalar
+    # bound read from a single-column aggregate, not from the lost set itself.
+    latest = requests.agg(F.max(F.unix_micros("submitted_at"))).first()[0]
     open_end = F.timestamp_micros(
         F.greatest(F.unix_micros("started_at"), F.lit(latest if latest is not None else 0)) + F.lit(1)
     )
