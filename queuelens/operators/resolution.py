@@ -41,16 +41,26 @@ ROW_TAG = "_row"
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per ``request_id``.
+    """One row per ``request_id``, for jobs that next group by other keys.
 
     Rows sharing an id are copies of each other, so a distinct over the
     selected columns keeps exactly one row per id. It plans as a hash
-    aggregation with map-side combining (``dropDuplicates`` on the id alone
-    would need ``first()`` buffers and a sort-based aggregation).
+    aggregation with map-side combining.
     """
     return requests.distinct()
 
 
+def requests_by_id(requests: DataFrame) -> DataFrame:
+    """One row per ``request_id``, hash-partitioned and sorted on the id.
+
+    Used before joins on ``request_id``: the deduplication's exchange is on
+    the id, so a sort-merge join with other per-id results needs no further
+    shuffle or sort (a distinct over all columns would shuffle on all of them
+    and force a second exchange).
+    """
+    return requests.dropDuplicates(["request_id"])
+
+
 def tag_rows(df: DataFrame) -> DataFrame:
     """Give every row a unique tag so one copy among identical rows can be told apart.
 
@@ -144,7 +154,7 @@ def resolve(requests: DataFrame, replies: DataFrame, as_of=None, keep: tuple[str
         cut = utc_timestamp(as_of)
         req = req.filter(F.col("submitted_at") <= cut)
         replies = replies.filter(F.col("replied_at") <= cut)
-    req = distinct_requests(req)
+    req = requests_by_id(req)
     fr = first_replies(replies)
     fr = fr.select(
         "request_id",
