@@ -79,10 +79,10 @@ def write_replies(
     return None
 
 
-def stream_drop_report(query: StreamingQuery) -> int:
-    """Rows a finished or running query dropped as later than its watermark."""
+def dropped_late_rows(query: StreamingQuery) -> int:
+    """Rows the query's stateful operators dropped as later than the watermark (recent progress)."""
     dropped = 0
     for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else []:
-            dropped += int(op.get("numRowsDroppedByWatermark", 0) or 0)
+        for op in progress["stateOperators"]:
+            dropped += int(op.get("numRowsDroppedByWatermark") or 0)
     return dropped
