@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from queuelens.functions.columns import MINUTE_US, SECOND_US, floor_time, micros_between, window_end
+from queuelens.functions.columns import MINUTE_US, SECOND_US, floor_time, window_end
 from queuelens.operators.resolution import (
     COMPLETED,
     PENDING,
@@ -178,8 +178,3 @@ def peak_gauges_by_window(depth: DataFrame, flight: DataFrame, size_us: int = MI
         .groupBy("node", floor_time("window_end", size_us).alias("minute"))
         .agg(F.max("d").alias("max_depth"), F.max("f").alias("max_in_flight"))
     )
-
-
-def latency_us(end: str, start: str):
-    """Alias of :func:`micros_between` for report code."""
-    return micros_between(end, start)

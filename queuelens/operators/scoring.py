@@ -9,8 +9,6 @@ code generation.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -118,18 +116,6 @@ def parse_feature_schema(schema_json: str) -> T.StructType:
     return parsed
 
 
-def is_struct_schema(schema_json: str | None) -> bool:
-    """True when the text is valid JSON describing a Spark struct schema."""
-    if schema_json is None:
-        return False
-    try:
-        json.loads(schema_json)
-        parse_feature_schema(schema_json)
-    except (ValueError, TypeError, KeyError, AttributeError):
-        return False
-    return True
-
-
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
