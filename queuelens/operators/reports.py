@@ -67,6 +67,24 @@ def _status_counts(prefix: str = ""):
     ]
 
 
+def latency_histogram(requests: DataFrame, replies: DataFrame) -> DataFrame:
+    """Completed-request latency per model and hour in power-of-two buckets.
+
+    ``le_us`` is the bucket's upper bound: the smallest power of two at or
+    above the latency (1 for 1 microsecond), and 0 for latencies of 0 or
+    below (clock skew). Buckets with no request are omitted; summed over
+    buckets, ``requests`` equals the completed requests of the model-hour.
+    """
+    lat = F.col("latency_us")
+    le = F.when(lat <= 0, F.lit(0)).otherwise(F.pow(F.lit(2), F.ceil(F.log2(lat))).cast("long"))
+    return (
+        resolve(requests, replies, keep=("model_id",))
+        .filter(F.col("status") == F.lit(COMPLETED))
+        .groupBy("model_id", floor_time("submitted_at", HOUR_US).alias("hour"), le.alias("le_us"))
+        .agg(F.count(F.lit(1)).alias("requests"))
+    )
+
+
 def caller_usage(requests: DataFrame, replies: DataFrame) -> DataFrame:
     """Per caller: requests by status and mean latency of its completed requests."""
     return (

@@ -323,6 +323,12 @@ def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.latency_percentiles(req, rep)
 
 
+def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed-request latency per model and hour in power-of-two buckets."""
+    req, rep = _logs(spark, data_dir, "requests", "replies")
+    return reports.latency_histogram(req, rep)
+
+
 def caller_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-caller usage and service quality."""
     req, rep = _logs(spark, data_dir, "requests", "replies")
