@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuelens.functions.columns import HOUR_US, floor_time, utc_micros
+from queuelens.functions.columns import HOUR_US, floor_time
 from queuelens.functions.sizing import scratch_path
 from queuelens.operators.resolution import OUTCOME_COLUMNS, outcome_columns, status_columns
 from queuelens.sources import read_table
@@ -128,4 +128,4 @@ def upsert_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_outcomes_by_hour(spark, data_dir, scratch_path(spark, "upsert-outcomes"))
 
 
-__all__ = ["merge_batch", "outcomes_from_state", "upsert_outcomes_by_hour", "upsert_request_outcomes", "utc_micros"]
+__all__ = ["merge_batch", "outcomes_from_state", "upsert_outcomes_by_hour", "upsert_request_outcomes"]

@@ -25,7 +25,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.BY_NAME[name]).parquet(table_path(data_dir, name))
 
 
-def _check_partitions(num_partitions: int | None) -> None:
+def check_partitions(num_partitions: int | None) -> None:
+    """Refuse a partition count that is not a whole number above 0 (None means the default)."""
     if num_partitions is not None and (
         not isinstance(num_partitions, int) or isinstance(num_partitions, bool) or num_partitions <= 0
     ):
@@ -47,7 +48,7 @@ def read_requests(
     stream is read in file order (oldest first), ``max_files_per_trigger``
     files per micro-batch.
     """
-    _check_partitions(num_partitions)
+    check_partitions(num_partitions)
     if streaming:
         df = read_stream(spark, path, schema, max_files_per_trigger)
     else:
