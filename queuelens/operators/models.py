@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from queuelens.functions.columns import length_or_zero
 from queuelens.functions.sizing import broadcast_if_small
 from queuelens.operators.resolution import COMPLETED, distinct_requests, resolve
-from queuelens.operators.scoring import model_score, score_with_registered_model
+from queuelens.operators.scoring import score_with_registered_model
 
 
 def latest_labels(feedback: DataFrame) -> DataFrame:
@@ -227,7 +227,6 @@ __all__ = [
     "latest_labels",
     "model_error_report",
     "model_registry_violations",
-    "model_score",
     "model_version_diff",
     "reply_reconciliation",
     "save_and_reload",
