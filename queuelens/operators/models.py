@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from queuelens.functions.columns import length_or_zero
 from queuelens.functions.sizing import broadcast_if_small
-from queuelens.operators.resolution import COMPLETED, distinct_requests, resolve
+from queuelens.operators.resolution import COMPLETED, distinct_requests, requests_by_id, resolve
 from queuelens.operators.scoring import score_with_registered_model
 
 
@@ -47,7 +47,7 @@ def latest_labels(feedback: DataFrame) -> DataFrame:
 
 def training_rows(requests: DataFrame, labels: DataFrame) -> DataFrame:
     """Distinct labelled requests with ``x`` = length of ``foo`` (0 when null) and ``y`` = label."""
-    req = distinct_requests(requests.select("request_id", "foo"))
+    req = requests_by_id(requests.select("request_id", "foo"))
     return req.join(labels.select("request_id", "label"), "request_id").select(
         "request_id",
         length_or_zero("foo").cast("double").alias("x"),

@@ -269,7 +269,7 @@ def with_latency(replies: DataFrame) -> DataFrame:
 
 def late_replies(requests: DataFrame, replies: DataFrame) -> DataFrame:
     """Reply rows that arrived at or after their admitted request's deadline, and by how much."""
-    req = distinct_requests(
+    req = requests_by_id(
         requests.filter(~F.col("rejected") & (F.col("timeout_ms") != 0)).select(
             "request_id", "submitted_at", "timeout_ms"
         )
@@ -314,7 +314,7 @@ def unanswered_requests(requests: DataFrame, replies: DataFrame, as_of) -> DataF
     deadline still ahead. A subset of the requests pending at ``as_of``.
     """
     cut = utc_timestamp(as_of)
-    req = distinct_requests(
+    req = requests_by_id(
         requests.filter(~F.col("rejected") & (F.col("submitted_at") <= cut)).select(*REDRIVE_COLUMNS)
     ).filter((F.col("timeout_ms") == 0) | (add_millis("submitted_at", "timeout_ms") > cut))
     answered = replies.filter(F.col("replied_at") <= cut).select("request_id")
@@ -326,7 +326,7 @@ def missing_replies(requests: DataFrame, replies: DataFrame) -> DataFrame:
 
     Timed-out requests are included, since the scorer still scores them.
     """
-    req = distinct_requests(
+    req = requests_by_id(
         requests.filter(~F.col("rejected")).select("request_id", "submitted_at", "foo")
     )
     return req.join(replies.select("request_id"), "request_id", "left_anti").select(

@@ -17,6 +17,7 @@ from queuelens.functions.sizing import cut_lineage
 from queuelens.operators.resolution import (
     COMPLETED,
     distinct_requests,
+    requests_by_id,
     resolve,
 )
 
@@ -134,7 +135,7 @@ def logical_call_outcomes(requests: DataFrame, replies: DataFrame, chains: DataF
 
 def retry_amplification(requests: DataFrame, chains: DataFrame) -> DataFrame:
     """Per caller: attempts, retries, logical calls and their ratio."""
-    rows = distinct_requests(requests.select("request_id", "caller_id")).join(
+    rows = requests_by_id(requests.select("request_id", "caller_id")).join(
         chains.filter(F.col("root_id").isNotNull()), "request_id"
     )
     return (

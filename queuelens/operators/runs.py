@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from queuelens.functions.columns import HOUR_US, MINUTE_US, micros_between, utc_micros
 from queuelens.functions.sizing import broadcast_if_small
-from queuelens.operators.resolution import distinct_requests
+from queuelens.operators.resolution import distinct_requests, requests_by_id
 
 INVALID_CONFIG = "invalid config"
 # Units of a trigger interval and their length in milliseconds.
@@ -194,7 +194,7 @@ def lost_requests(requests: DataFrame, replies: DataFrame, runs: DataFrame, buck
     The serving run covers the submit time (``started_at <= t`` and
     ``stopped_at`` null or after ``t``); the latest-started one wins.
     """
-    lost = distinct_requests(
+    lost = requests_by_id(
         requests.filter(~F.col("rejected") & F.col("dequeued_at").isNull()).select(
             "request_id", "node", "submitted_at"
         )

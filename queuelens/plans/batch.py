@@ -503,7 +503,7 @@ def fit_quality_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit_and_reload(spark: SparkSession, req: DataFrame, fb: DataFrame):
     labels = models.latest_labels(fb)
-    train = resolution.distinct_requests(req.select("request_id", "foo")).join(
+    train = resolution.requests_by_id(req.select("request_id", "foo")).join(
         labels.select("request_id", "label"), "request_id"
     )
     fitted = models.fit_length_pipeline(train)
