@@ -42,18 +42,15 @@ def retry_chains(requests: DataFrame) -> DataFrame:
     )
     linked = cut_lineage(linked.repartition("request_id"))
 
-    resolved = cut_lineage(
-        linked.filter(F.col("parent").isNull()).select(
-            "request_id",
-            F.col("request_id").alias("root_id"),
-            F.lit(0).alias("attempt"),
-            F.col("dangling").alias("broken"),
-        )
+    # Both starting sets are filters of the checkpointed link table.
+    resolved = linked.filter(F.col("parent").isNull()).select(
+        "request_id",
+        F.col("request_id").alias("root_id"),
+        F.lit(0).alias("attempt"),
+        F.col("dangling").alias("broken"),
     )
-    open_rows = cut_lineage(
-        linked.filter(F.col("parent").isNotNull()).select(
-            "request_id", F.col("parent").alias("anc"), F.lit(1).alias("dist")
-        )
+    open_rows = linked.filter(F.col("parent").isNotNull()).select(
+        "request_id", F.col("parent").alias("anc"), F.lit(1).alias("dist")
     )
     done_parts = [resolved]
     for _ in range(MAX_ROUNDS):
