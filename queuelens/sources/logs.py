@@ -66,18 +66,26 @@ def read_stream(
 ) -> DataFrame:
     """Read a Parquet folder as a stream, oldest file first.
 
-    A path that names one Parquet file is read through its folder with a file
-    name filter, since file streams watch folders.
+    A path that names one local Parquet file is read through its folder with
+    a file name filter, since file streams watch folders; other paths,
+    including cluster storage, are read as folders.
     """
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        folder, name = os.path.split(path)
+    if _is_local_file(path):
+        folder, name = os.path.split(path.removeprefix("file://"))
         return reader.option("pathGlobFilter", name).parquet(folder or ".")
     return reader.parquet(path)
 
 
+def _is_local_file(path: str) -> bool:
+    """True for a single file on the local file system (cluster paths are folders)."""
+    if "://" in path and not path.startswith("file://"):
+        return False
+    return os.path.isfile(path.removeprefix("file://"))
+
+
 def read_log_stream(
     spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
