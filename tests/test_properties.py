@@ -55,3 +55,31 @@ def test_queue_depth_never_negative(spark, req_specs):
     req, _, _, _ = _logs(spark, req_specs, [])
     depths = [r["depth"] for r in metrics.queue_depth(req).collect()]
     assert all(d >= 0 for d in depths)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.one_of(st.none(), st.integers(0, 24)), min_size=1, max_size=20))
+def test_retry_chains_match_a_direct_walk(spark, parents):
+    from queuelens.operators.retries import retry_chains
+
+    # Request i retries request parents[i]; ids 20-24 never exist, so links to them dangle.
+    links = {f"r{i}": (None if p is None else f"r{p}") for i, p in enumerate(parents)}
+    rows = [request(rid, retry_of=parent) for rid, parent in links.items()]
+    got = {
+        r["request_id"]: (r["root_id"], r["attempt"], r["broken"])
+        for r in retry_chains(requests_df(spark, rows)).collect()
+    }
+    expected = {}
+    for rid in links:
+        seen, cur, n = {rid}, rid, 0
+        while True:
+            parent = links[cur]
+            if parent is None or parent not in links:
+                expected[rid] = (cur, n, parent is not None)
+                break
+            if parent in seen:
+                expected[rid] = (None, None, False)
+                break
+            seen.add(parent)
+            cur, n = parent, n + 1
+    assert got == expected
