@@ -3,15 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from queuelens.functions.sizing import scratch_path
 from queuelens.llm.decontamination import find_leaks
+from queuelens.llm.language_id import fit_languages, with_language
+from queuelens.llm.licenses import find_licenses
 from queuelens.llm.near_duplicates import near_duplicates
+from queuelens.llm.personal_data import BASE_KINDS, span_list, with_personal_data
 from queuelens.llm.quality_rules import SIGNALS, fit_rules, judge_quality, with_signals
 from queuelens.llm.sharding import shard_documents
 from queuelens.llm.source_mix import measure_documents, mix_sources, mix_thresholds, rotating_weights
 from queuelens.llm.tables import read_corpus, written
+from queuelens.llm.url_filter import ALLOW, BLOCK, judge_urls
+from queuelens.llm.warc import read_archives, write_archives
 
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
+URL_RULES = {
+    "com/": ALLOW,
+    "example.com/en/": BLOCK,
+    "www.example.com/en/": ALLOW,
+    "net/es/": BLOCK,
+    "net/fr/": BLOCK,
+}
 
 
 def mix_document_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +36,17 @@ def mix_document_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "source", "size", "source_size", "target", "taken")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its personal data: counts by kind, a digest of the fixed formats, and all spans."""
+    found = with_personal_data(read_corpus(spark, data_dir, "documents")).select("doc_id", "personal")
+    fixed = F.filter("personal", lambda s: s["kind"].isin(*BASE_KINDS))
+    kinds = F.transform("personal", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS]
+    return found.select(
+        "doc_id", *counts, F.sha2(span_list(fixed), 256).alias("base_sha256"), span_list(F.col("personal")).alias("spans")
+    )
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its near-duplicate group and whether it is the one to keep."""
     return near_duplicates(read_corpus(spark, data_dir, "documents"))
@@ -43,3 +68,41 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the shard that holds it."""
     return shard_documents(read_corpus(spark, data_dir, "documents"), SHARDS)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to web archives, equal payloads once, and list the records read back from them."""
+    files = write_archives(read_corpus(spark, data_dir, "pages"), scratch_path(spark, "warc"))
+    records = read_archives(files, payloads=False)
+    return records.select(
+        F.col("record_id").cast("bigint").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("bigint").alias("refers_to"),
+    )
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's address with the rule that fits and whether to allow or block it."""
+    pages = read_corpus(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learned from the documents outside the held-out quarter."""
+    docs = read_corpus(spark, data_dir, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    model = fit_languages(docs.where(~held_out))
+    return with_language(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("language.lang").alias("lang_pred"),
+        F.col("language.share").alias("score"),
+        F.col("language.spans").alias("spans"),
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices found in documents, one row for each document and licence."""
+    return find_licenses(read_corpus(spark, data_dir, "documents"))
