@@ -23,7 +23,13 @@ from queuelens.llm.source_mix import (
     repeat_documents,
     rotating_weights,
 )
-from queuelens.llm.tables import read_corpus, written
+from queuelens.llm.tables import read_corpus, thinned, written
+
+
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Documents whose ``doc_id`` is not in ``ids``; only texts that may be in it are shuffled."""
+    maybe = thinned(docs, ids, "doc_id").join(ids, "doc_id", "left_anti").select(docs.columns)
+    return thinned(docs, ids, "doc_id", hit=False).unionByName(maybe)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,14 +42,15 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     """One document of each group of near duplicates, and one row of each repeated id."""
     found = near_duplicates(docs).groupBy("doc_id").agg(F.first("kept").alias("kept"), F.count("*").alias("copies"))
     marked = written(found.where("doc_id is not null and (not kept or copies > 1)"), "marked")
-    repeated = docs.join(marked.where("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return docs.join(marked.select("doc_id"), "doc_id", "left_anti").unionByName(repeated).select(docs.columns)
+    again = marked.where("kept").select("doc_id")
+    repeated = thinned(docs, again, "doc_id").join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return without(docs, marked.select("doc_id")).unionByName(repeated)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
     leaks = find_leaks(docs, read_corpus(spark, data_dir, "benchmark"))
-    return docs.join(written(leaks.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, written(leaks.select("doc_id").distinct(), "leaks"))
 
 
 def mix_sources_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
