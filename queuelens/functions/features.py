@@ -16,14 +16,20 @@ from queuelens.functions.columns import col
 # VARIANT types that a JSON whole number parses to.
 _INTEGER_VARIANTS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 # A numeric string: optional spaces around an optionally signed run of digits.
-_NUMERIC_TEXT = r"^ *[+-]?[0-9]+ *$"
+_NUMERIC_TEXT = r"\A *[+-]?[0-9]+ *\z"
 # Whitespace around a code, which does not count.
 _EDGE_SPACE = r"^\s+|\s+$"
 
 
 def parse_json(c: str | Column) -> Column:
-    """Parse JSON text to VARIANT; null for null or invalid text."""
-    return F.call_function("try_parse_json", col(c))
+    """Parse JSON text to VARIANT; null for null or invalid text, also if more text follows the value.
+
+    The parser stops after the first value. Text that is whole stays valid inside a list and
+    inside an object; no text after a value can close both.
+    """
+    parse = lambda *parts: F.call_function("try_parse_json", F.concat(*parts))
+    whole = parse(F.lit("["), col(c), F.lit("]")).isNotNull() & parse(F.lit('{"v":'), col(c), F.lit("}")).isNotNull()
+    return F.when(whole, F.call_function("try_parse_json", col(c)))
 
 
 def variant_type(v: Column) -> Column:
@@ -33,7 +39,7 @@ def variant_type(v: Column) -> Column:
 
 def is_json_object(c: str | Column) -> Column:
     """True when the text is a valid JSON object (null text gives null)."""
-    return F.json_object_keys(col(c)).isNotNull()
+    return F.when(col(c).isNotNull(), _is_object(parse_json(c)))
 
 
 def _field(v: Column, key: str) -> Column:

@@ -1,8 +1,6 @@
-"""Size-checked broadcast and lineage cuts.
+"""Lineage cuts and scratch folders.
 
-A side is broadcast only after counting it against a bound; past the bound the
-join stays a shuffle join (and adaptive execution may still pick a broadcast
-from runtime sizes). Lineage of iterative jobs is cut with ``checkpoint()``
+Lineage of iterative jobs is cut with ``checkpoint()``
 into the folder the cluster names in ``spark.checkpoint.dir``.
 """
 
@@ -11,18 +9,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Rows a lookup table may hold and still be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when a count proves it holds at most ``max_rows`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir).

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from queuelens.functions.features import is_json_object
-from queuelens.functions.sizing import broadcast_if_small
-from queuelens.operators.resolution import ROW_TAG, tag_rows
 
 # Canonical request id: lower-case hex UUID in 8-4-4-4-12 groups.
-REQUEST_ID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+REQUEST_ID_PATTERN = r"\A[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 
 
 def check_requests(requests: DataFrame, models: DataFrame) -> DataFrame:
@@ -19,16 +17,17 @@ def check_requests(requests: DataFrame, models: DataFrame) -> DataFrame:
     Checks, in order: ``duplicate`` (all but one row of each request_id),
     ``bad_id``, ``unknown_model``, ``bad_extra`` (not a JSON object),
     ``bad_times`` (dequeued before submitted, or a rejected request dequeued).
-    The kept copy is the one with the smallest scan tag, found by a partial
-    aggregation and a join on ``(request_id, tag)``, so a large group of
-    copies never lands in one task.
+    Equal rows are counted first, so a large group of copies becomes one row before the
+    kept copy is picked; rows that share an id but differ are ordered by a hash.
     """
-    tagged = tag_rows(requests)
-    keepers = tagged.groupBy("request_id").agg(F.min(ROW_TAG).alias(ROW_TAG)).withColumn("kept", F.lit(True))
-    known = broadcast_if_small(models.select("model_id", F.lit(True).alias("known_model")))
-    rows = tagged.join(keepers, ["request_id", ROW_TAG], "left").join(known, "model_id", "left")
+    columns = requests.columns
+    order = Window.partitionBy("request_id").orderBy(F.xxhash64(*columns), *columns)
+    rows = requests.groupBy(*columns).agg(F.count("*").alias("copies")).withColumn("rank", F.row_number().over(order))
+    rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    known = models.select("model_id", F.lit(True).alias("known_model")).distinct()
+    rows = rows.join(known, "model_id", "left")
     reason = (
-        F.when(F.col("kept").isNull(), F.lit("duplicate"))
+        F.when((F.col("rank") > 1) | (F.col("copy") > 1), F.lit("duplicate"))
         .when(~F.coalesce(F.col("request_id").rlike(REQUEST_ID_PATTERN), F.lit(False)), F.lit("bad_id"))
         .when(F.col("known_model").isNull(), F.lit("unknown_model"))
         .when(F.col("extra").isNotNull() & ~F.coalesce(is_json_object("extra"), F.lit(False)), F.lit("bad_extra"))
@@ -38,6 +37,6 @@ def check_requests(requests: DataFrame, models: DataFrame) -> DataFrame:
             F.lit("bad_times"),
         )
     )
-    return rows.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull()).drop(
-        ROW_TAG, "kept", "known_model"
+    return rows.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull()).select(
+        *columns, "reason", "valid"
     )

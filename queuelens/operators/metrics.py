@@ -9,7 +9,7 @@
 
 Counters and timers are plain aggregations with map-side partial aggregation.
 Gauges first sum +1/-1 changes per node and second, so the running sum that
-follows sees one row per node-second rather than one per request.
+follows sees one row per node-second rather than one per request, and run it hour by hour.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from queuelens.functions.columns import MINUTE_US, SECOND_US, floor_time, window_end
+from queuelens.functions.columns import HOUR_US, MINUTE_US, SECOND_US, floor_time, window_end
 from queuelens.operators.resolution import (
     COMPLETED,
     PENDING,
@@ -128,11 +128,22 @@ def _gauge(changes: DataFrame, value_name: str, size_us: int = SECOND_US) -> Dat
     per_window = changes.groupBy("node", window_end("t", size_us).alias("window_end")).agg(
         F.sum("delta").alias("delta")
     )
-    running = Window.partitionBy("node").orderBy("window_end").rowsBetween(
+    # Levels run within each hour of a node, on top of the level at the hour's start, so one
+    # busy node spreads over tasks.
+    per_window = per_window.withColumn("hour", floor_time("window_end", HOUR_US))
+    earlier = Window.partitionBy("node").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        changes.groupBy("node", floor_time(window_end("t", size_us), HOUR_US).alias("hour"))
+        .agg(F.sum("delta").alias("change"))
+        .select("node", "hour", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("start"))
+    )
+    running = Window.partitionBy("node", "hour").orderBy("window_end").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    return per_window.select(
-        "node", "window_end", F.sum("delta").over(running).cast("long").alias(value_name)
+    return (
+        per_window.withColumn("level", F.sum("delta").over(running))
+        .join(starts, ["node", "hour"])
+        .select("node", "window_end", (F.col("start") + F.col("level")).cast("long").alias(value_name))
     )
 
 

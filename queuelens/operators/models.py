@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queuelens.functions.columns import length_or_zero
-from queuelens.functions.sizing import broadcast_if_small
 from queuelens.operators.resolution import COMPLETED, distinct_requests, requests_by_id, resolve
 from queuelens.operators.scoring import score_with_registered_model
 
@@ -197,7 +196,7 @@ def schema_is_struct(c: str = "feature_schema"):
 
 def model_registry_violations(requests: DataFrame, models: DataFrame) -> DataFrame:
     """Requests sent to unknown models, models with a bad schema, or models not live at submit time."""
-    reg = broadcast_if_small(
+    reg = (
         models.select(
             "model_id", "deployed_at", "retired_at", schema_is_struct().alias("good_schema"), F.lit(True).alias("known")
         )

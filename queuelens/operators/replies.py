@@ -30,7 +30,7 @@ def replayed_replies_by_run(replies: DataFrame) -> DataFrame:
     """Per run: reply rows, distinct rows, copies, and requests it scored after another run had.
 
     A request counts as re-scored by a run when another run replied to it
-    before this run's earliest reply to it.
+    before this run's latest reply to it.
     """
     rows = replies.select(*REPLY_COLUMNS)
     distinct_rows = (
@@ -39,12 +39,17 @@ def replayed_replies_by_run(replies: DataFrame) -> DataFrame:
         .groupBy("run_id")
         .agg(F.count(F.lit(1)).alias("distinct_rows"), F.sum("copies").alias("reply_rows"))
     )
-    per_run = rows.groupBy("request_id", "run_id").agg(F.min("replied_at").alias("first_at"))
-    earliest = F.min("first_at").over(Window.partitionBy("request_id"))
+    per_run = rows.groupBy("request_id", "run_id").agg(
+        F.min("replied_at").alias("first_at"), F.max("replied_at").alias("last_at")
+    )
+    # The earliest reply of any other run: the first in order, or the second for the first run itself.
+    in_order = Window.partitionBy("request_id").orderBy("first_at", "run_id")
+    before = F.min("first_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    elsewhere = F.coalesce(before, F.lead("first_at").over(in_order))
     rescored = (
-        per_run.withColumn("earliest", earliest)
+        per_run.withColumn("elsewhere", elsewhere)
         .groupBy("run_id")
-        .agg(F.count_if(F.col("first_at") > F.col("earliest")).alias("rescored"))
+        .agg(F.count_if(F.col("last_at") > F.col("elsewhere")).alias("rescored"))
     )
     return distinct_rows.join(rescored, "run_id").select(
         "run_id",

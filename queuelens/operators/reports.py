@@ -76,7 +76,7 @@ def latency_histogram(requests: DataFrame, replies: DataFrame) -> DataFrame:
     buckets, ``requests`` equals the completed requests of the model-hour.
     """
     lat = F.col("latency_us")
-    le = F.when(lat <= 0, F.lit(0)).otherwise(F.pow(F.lit(2), F.ceil(F.log2(lat))).cast("long"))
+    le = F.when(lat <= 0, F.lit(0)).otherwise(F.expr("if(latency_us = 1, 1L, shiftleft(1L, length(bin(latency_us - 1))))"))
     return (
         resolve(requests, replies, keep=("model_id",))
         .filter(F.col("status") == F.lit(COMPLETED))

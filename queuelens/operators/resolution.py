@@ -37,7 +37,6 @@ COMPLETED = "completed"
 TIMED_OUT = "timed_out"
 PENDING = "pending"
 
-ROW_TAG = "_row"
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -61,32 +60,19 @@ def requests_by_id(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
-def tag_rows(df: DataFrame) -> DataFrame:
-    """Give every row a unique tag so one copy among identical rows can be told apart.
-
-    The tag comes from the scan position (partition and row), which a rerun of
-    the same scan after a lost executor reproduces.
-    """
-    return df.withColumn(ROW_TAG, F.monotonically_increasing_id())
-
-
 def _first_order(df: DataFrame) -> Column:
-    fields = [
-        F.col("replied_at"),
-        F.col("result").isNull().alias("null_result"),
-        F.col("result"),
-        F.col("run_id"),
-    ]
-    if ROW_TAG in df.columns:
-        fields.append(F.col(ROW_TAG))
+    """Order of an id's replies; rows that tie in all of it are interchangeable."""
+    fields = [F.col("replied_at"), F.col("result").isNull().alias("null_result"), F.col("result"), F.col("run_id")]
+    if "submitted_at" in df.columns:
+        fields.append(F.col("submitted_at"))
     return F.struct(*fields)
 
 
 def first_replies(replies: DataFrame) -> DataFrame:
     """One row per ``request_id`` in the reply log with its first reply and reply count.
 
-    Columns: ``request_id, run_id, result, replied_at, reply_rows`` (plus the
-    first row's tag when the replies are tagged).
+    Columns: ``request_id, run_id, result, replied_at, reply_rows``, plus
+    ``echoed_at``, the submit time that the first reply echoes, when the replies have it.
     """
     agg = replies.groupBy("request_id").agg(
         F.min(_first_order(replies)).alias("_first"),
@@ -99,8 +85,8 @@ def first_replies(replies: DataFrame) -> DataFrame:
         F.col("_first.replied_at").alias("replied_at"),
         "reply_rows",
     ]
-    if ROW_TAG in replies.columns:
-        cols.append(F.col(f"_first.{ROW_TAG}").alias("first_row"))
+    if "submitted_at" in replies.columns:
+        cols.append(F.col("_first.submitted_at").alias("echoed_at"))
     return agg.select(*cols)
 
 
@@ -142,7 +128,7 @@ def resolve(requests: DataFrame, replies: DataFrame, as_of=None, keep: tuple[str
     Returns one row per distinct request with the request's ``node``,
     ``submitted_at``, ``timeout_ms``, ``rejected`` and any ``keep`` columns,
     the first reply (``first_run_id``, ``first_result``, ``first_replied_at``,
-    ``reply_rows``, ``first_row`` when tagged), and ``deadline``, ``status``,
+    ``reply_rows``, ``first_echoed_at`` when known), and ``deadline``, ``status``,
     ``result``, ``resolved_at``, ``latency_us``.
 
     With ``as_of``, requests submitted and replies delivered after it are
@@ -160,7 +146,7 @@ def resolve(requests: DataFrame, replies: DataFrame, as_of=None, keep: tuple[str
         "request_id",
         *[F.col(c).alias(f"first_{c}") for c in ("run_id", "result", "replied_at")],
         F.col("reply_rows"),
-        *([F.col("first_row")] if "first_row" in fr.columns else []),
+        *([F.col("echoed_at").alias("first_echoed_at")] if "echoed_at" in fr.columns else []),
     )
     joined = req.join(fr, "request_id", "left").withColumn(
         "reply_rows", F.coalesce(F.col("reply_rows"), F.lit(0).cast("long"))
@@ -210,31 +196,36 @@ def timed_out_requests(requests: DataFrame, replies: DataFrame, as_of=None) -> D
     )
 
 
-def resolve_with_unmatched(requests: DataFrame, replies: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Resolve requests and list unmatched reply rows from one tagged reply scan.
+def resolve_with_unmatched(requests: DataFrame, replies: DataFrame, as_of=None) -> tuple[DataFrame, DataFrame]:
+    """Resolve requests and list unmatched reply rows.
 
-    Returns ``(resolved, unmatched)``: ``resolved`` as :func:`resolve`, and
-    every reply row that found no waiting request with its ``reason`` and
-    ``latency_us``. Each reply row is joined once to its request's outcome
-    (the resolution is used unfiltered, so both uses share their exchanges);
-    the single row whose tag equals the first reply of a completed request is
-    the one that matched, all others are unmatched.
+    Returns ``(resolved, unmatched)``: ``resolved`` as :func:`resolve`, and every reply row
+    that found no waiting request with its ``reason`` and ``latency_us``. Equal reply rows
+    are counted first and joined once to their request's outcome. One row of the group that
+    holds a completed request's first reply matched; all others are listed. With ``as_of``,
+    requests submitted and replies delivered later are ignored.
     """
-    tagged = tag_rows(replies)
-    resolved = resolve(requests, tagged)
+    resolved = resolve(requests, replies, as_of)
+    if as_of is not None:
+        replies = replies.filter(F.col("replied_at") <= utc_timestamp(as_of))
+    keys = ["submitted_at", "replied_at", "result", "run_id"]
+    equal_rows = replies.groupBy("request_id", *keys).agg(F.count("*").alias("copies"))
     outcome = resolved.select(
         "request_id",
         F.col("status").alias("request_status"),
-        F.col("first_row").alias("winner_row"),
+        *(F.col(c) for c in ("first_echoed_at", "first_replied_at", "first_result", "first_run_id")),
     )
-    rows = tagged.join(outcome, "request_id", "left")
-    won = (F.col("request_status") == F.lit(COMPLETED)) & (F.col(ROW_TAG) == F.col("winner_row"))
+    rows = equal_rows.join(outcome, "request_id", "left")
+    won = F.col("request_status") == F.lit(COMPLETED)
+    for key, first in zip(keys, ("first_echoed_at", "first_replied_at", "first_result", "first_run_id")):
+        won = won & F.col(key).eqNullSafe(F.col(first))
+    left = F.col("copies") - F.coalesce(won, F.lit(False)).cast("int")
     reason = (
         F.when(F.col("request_status") == F.lit(TIMED_OUT), F.lit("late"))
         .when(F.col("request_status") == F.lit(COMPLETED), F.lit("duplicate"))
         .otherwise(F.lit("unknown"))
     )
-    unmatched = rows.filter(~F.coalesce(won, F.lit(False))).select(
+    unmatched = rows.withColumn("copy", F.explode(F.when(left > 0, F.sequence(F.lit(1), left)))).select(
         "request_id",
         "submitted_at",
         "replied_at",
@@ -245,9 +236,9 @@ def resolve_with_unmatched(requests: DataFrame, replies: DataFrame) -> tuple[Dat
     return resolved, unmatched
 
 
-def unmatched_replies(requests: DataFrame, replies: DataFrame) -> DataFrame:
-    """Every reply row that found no waiting request, with its reason and latency."""
-    return resolve_with_unmatched(requests, replies)[1]
+def unmatched_replies(requests: DataFrame, replies: DataFrame, as_of=None) -> DataFrame:
+    """Every reply row that found no waiting request (by ``as_of``, if given), with its reason and latency."""
+    return resolve_with_unmatched(requests, replies, as_of)[1]
 
 
 def with_deadline(requests: DataFrame) -> DataFrame:

@@ -21,9 +21,6 @@ from queuelens.operators.resolution import (
     resolve,
 )
 
-# Upper bound on rounds; 2**64 links is beyond any table.
-MAX_ROUNDS = 64
-
 
 def retry_chains(requests: DataFrame) -> DataFrame:
     """Root and attempt number of each distinct request.
@@ -35,10 +32,15 @@ def retry_chains(requests: DataFrame) -> DataFrame:
     """
     nodes = distinct_requests(requests.select("request_id", "retry_of"))
     ids = nodes.select(F.col("request_id").alias("retry_of"), F.lit(True).alias("known"))
-    linked = nodes.join(ids, "retry_of", "left").select(
-        "request_id",
-        F.when(F.col("known"), F.col("retry_of")).alias("parent"),
-        (F.col("retry_of").isNotNull() & F.col("known").isNull()).alias("dangling"),
+    # First attempts need no lookup; joined, their null keys would all meet in one task.
+    first = nodes.filter(F.col("retry_of").isNull()).select(
+        "request_id", F.lit(None).cast("string").alias("parent"), F.lit(False).alias("dangling")
+    )
+    retries = nodes.filter(F.col("retry_of").isNotNull()).join(ids, "retry_of", "left")
+    linked = first.unionByName(
+        retries.select(
+            "request_id", F.when(F.col("known"), F.col("retry_of")).alias("parent"), F.col("known").isNull().alias("dangling")
+        )
     )
     linked = cut_lineage(linked.repartition("request_id"))
 
@@ -53,9 +55,7 @@ def retry_chains(requests: DataFrame) -> DataFrame:
         "request_id", F.col("parent").alias("anc"), F.lit(1).alias("dist")
     )
     done_parts = [resolved]
-    for _ in range(MAX_ROUNDS):
-        if open_rows.isEmpty():
-            break
+    while not open_rows.isEmpty():
         everything_done = done_parts[0] if len(done_parts) == 1 else _union(done_parts)
         hit = open_rows.join(
             everything_done.select(

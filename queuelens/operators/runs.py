@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from queuelens.functions.columns import HOUR_US, MINUTE_US, micros_between, utc_micros
-from queuelens.functions.sizing import broadcast_if_small
 from queuelens.operators.resolution import distinct_requests, requests_by_id
 
 INVALID_CONFIG = "invalid config"
@@ -173,7 +172,7 @@ def restart_gaps(runs: DataFrame, requests: DataFrame, bucket_us: int = MINUTE_U
         requests.filter(~F.col("rejected")).select("request_id", "node", "submitted_at")
     ).withColumn("bucket", _bucket_of("submitted_at", bucket_us))
     queued = (
-        admitted.join(broadcast_if_small(gaps), ["node", "bucket"])
+        admitted.join(gaps, ["node", "bucket"])
         .filter((F.col("submitted_at") >= F.col("stopped_at")) & (F.col("submitted_at") < F.col("next_started_at")))
         .groupBy("run_id")
         .agg(F.count(F.lit(1)).alias("queued_in_gap"))
@@ -220,7 +219,7 @@ def lost_requests(requests: DataFrame, replies: DataFrame, runs: DataFrame, buck
     )
     covering = _bucketed(covering, "started_at", "until", bucket_us).drop("until")
     cand = (
-        lost.join(broadcast_if_small(covering), ["node", "bucket"])
+        lost.join(covering, ["node", "bucket"])
         .filter(
             (F.col("started_at") <= F.col("submitted_at"))
             & (F.col("stopped_at").isNull() | (F.col("stopped_at") > F.col("submitted_at")))

@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from queuelens.functions.columns import code_points, length_or_zero
 from queuelens.functions.features import json_int_field, json_text_field
-from queuelens.functions.sizing import broadcast_if_small
 from queuelens.operators.resolution import distinct_requests
 
 
@@ -99,7 +98,7 @@ def score_with_registered_model(requests: DataFrame, models: DataFrame) -> DataF
     models whose schema does not parse score the same way. The registry is a
     lookup table, broadcast after its size is checked.
     """
-    reg = broadcast_if_small(models.select("model_id", "kind", "intercept", "slope"))
+    reg = models.select("model_id", "kind", "intercept", "slope")
     req = distinct_requests(requests.select("request_id", "model_id", "foo"))
     return (
         req.join(reg, "model_id")

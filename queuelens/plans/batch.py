@@ -162,7 +162,7 @@ def unmatched_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """First reply and reply count per id in the reply log."""
     (rep,) = _logs(spark, data_dir, "replies")
-    return resolution.first_replies(rep)
+    return resolution.first_replies(rep).drop("echoed_at")
 
 
 def with_deadline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,6 +245,11 @@ def dedupe_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return reply_ops.dedupe_replies(rep)
 
 
+def dedupe_replies_to(spark: SparkSession, data_dir: str, out: str) -> None:
+    """Write the deduplicated replies table to ``out``; a rerun replaces it."""
+    write_table(dedupe_replies(spark, data_dir), out)
+
+
 def epoch_delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and epoch: rows, requests, partitions, time span."""
     (rep,) = _logs(spark, data_dir, "replies")

@@ -8,8 +8,8 @@ of the first-reply order), so re-applying a batch changes nothing. The
 outcomes table is derived from the state after every merge.
 
 Both tables are written as new versions under the job folder; a batch log
-records every merged batch with the version it produced, and a restart
-continues after the last recorded batch.
+records every merged batch with the version it produced and its number of rows.
+A restart merges the hours that are new or have grown since.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuelens.functions.columns import HOUR_US, floor_time
+from queuelens.functions.columns import HOUR_US, floor_time, utc_timestamp
 from queuelens.functions.sizing import scratch_path
 from queuelens.operators.resolution import OUTCOME_COLUMNS, outcome_columns, status_columns
 from queuelens.sources import read_table
@@ -56,19 +56,25 @@ def outcomes_from_state(state: DataFrame, as_of=None) -> DataFrame:
         F.col("first.replied_at").alias("first_replied_at"),
         F.col("first.result").alias("first_result"),
     )
+    if as_of is not None:
+        cut = utc_timestamp(as_of)
+        seen = F.col("first_replied_at") <= cut
+        rows = rows.filter(F.col("submitted_at") <= cut).withColumns(
+            {c: F.when(seen, F.col(c)) for c in ("first_replied_at", "first_result")}
+        )
     return rows.withColumns(status_columns(as_of)).withColumns(outcome_columns()).select(*OUTCOME_COLUMNS)
 
 
-def _hours(spark: SparkSession, requests: DataFrame, replies: DataFrame) -> list[int]:
-    """Hour starts (epoch micros) of ``logged_at`` present in either log, in order."""
+def _hours(requests: DataFrame, replies: DataFrame) -> list[tuple[int, int]]:
+    """Hour starts (epoch micros) of ``logged_at`` in either log, in order, each with its number of rows."""
     hours = (
         requests.select(floor_time("logged_at", HOUR_US).alias("h"))
         .unionByName(replies.select(floor_time("logged_at", HOUR_US).alias("h")))
-        .distinct()
-        .select(F.unix_micros("h").alias("h"))
+        .groupBy(F.unix_micros("h").alias("h"))
+        .agg(F.count("*").alias("rows"))
         .orderBy("h")
     )
-    return [r["h"] for r in hours.collect()]
+    return [(r["h"], r["rows"]) for r in hours.collect()]
 
 
 def _logged_between(df: DataFrame, lo_us: int, hi_us: int) -> DataFrame:
@@ -76,10 +82,11 @@ def _logged_between(df: DataFrame, lo_us: int, hi_us: int) -> DataFrame:
     return df.filter((F.col("logged_at") >= F.timestamp_micros(F.lit(lo_us))) & (F.col("logged_at") < F.timestamp_micros(F.lit(hi_us))))
 
 
-def _merged_batches(spark: SparkSession, job_dir: str) -> list[tuple[int, int]]:
+def _merged_batches(spark: SparkSession, job_dir: str) -> list[tuple[int, int, int]]:
+    """Version, hour and number of log rows of each merged batch, in order."""
     try:
-        log = spark.read.schema("hour_us long, version long").json(f"{job_dir}/batches")
-        return sorted((r["hour_us"], r["version"]) for r in log.collect())
+        log = spark.read.schema("hour_us long, version long, rows long").json(f"{job_dir}/batches")
+        return sorted((r["version"], r["hour_us"], r["rows"]) for r in log.collect())
     except Exception as err:
         # A job folder with no recorded batch yet.
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
@@ -98,22 +105,25 @@ def upsert_outcomes_by_hour(spark: SparkSession, data_dir: str, job_dir: str, fi
     requests = read_table(spark, data_dir, "requests")
     replies = read_table(spark, data_dir, "replies")
     done = _merged_batches(spark, job_dir)
-    last_hour, version = (done[-1] if done else (None, 0))
+    version = done[-1][0] if done else 0
+    merged_rows = {hour: rows for _, hour, rows in done}
+    latest = max(merged_rows, default=0)
     state = spark.read.parquet(f"{job_dir}/state/v{version}") if done else None
-    for hour in _hours(spark, requests, replies):
-        if last_hour is not None and hour <= last_hour:
+    for hour, rows in _hours(requests, replies):
+        # An hour that has grown since is merged again; rows merged before change nothing.
+        if merged_rows.get(hour) == rows:
             continue
         lo, hi = hour, hour + HOUR_US
         version += 1
         merged = merge_batch(state, _logged_between(requests, lo, hi), _logged_between(replies, lo, hi))
         merged.write.mode("overwrite").parquet(f"{job_dir}/state/v{version}")
         state = spark.read.parquet(f"{job_dir}/state/v{version}")
-        as_of = dt.datetime.fromtimestamp(hi / 1e6, tz=dt.timezone.utc)
+        latest = max(latest, hour)
+        as_of = dt.datetime.fromtimestamp((latest + HOUR_US) / 1e6, tz=dt.timezone.utc)
         outcomes_from_state(state, as_of).write.mode("overwrite").parquet(f"{job_dir}/outcomes/v{version}")
-        spark.createDataFrame([(hour, version)], "hour_us long, version long").write.mode("append").json(
+        spark.createDataFrame([(hour, version, rows)], "hour_us long, version long, rows long").write.mode("append").json(
             f"{job_dir}/batches"
         )
-        last_hour = hour
     if state is None:
         raise ValueError("no rows to merge")
     if final:

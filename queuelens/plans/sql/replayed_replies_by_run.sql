@@ -3,10 +3,11 @@ WITH d AS (
         SELECT request_id, run_id, epoch_id, partition_id, result, submitted_at, replied_at, logged_at, count(*) AS c
         FROM replies GROUP BY ALL) GROUP BY run_id
 ),
-pr AS (SELECT request_id, run_id, min(replied_at) AS first_at FROM replies GROUP BY 1, 2),
 rs AS (
-    SELECT run_id, count(*) FILTER (WHERE first_at > earliest) AS rescored FROM (
-        SELECT *, min(first_at) OVER (PARTITION BY request_id) AS earliest FROM pr) GROUP BY run_id
+    SELECT run_id, count(DISTINCT request_id) FILTER (WHERE EXISTS (
+        SELECT 1 FROM replies o
+        WHERE o.request_id = r.request_id AND o.run_id <> r.run_id AND o.replied_at < r.replied_at)) AS rescored
+    FROM replies r GROUP BY run_id
 )
 SELECT run_id, CAST(reply_rows AS BIGINT) AS reply_rows, distinct_rows, CAST(reply_rows - distinct_rows AS BIGINT) AS copy_rows, rescored
 FROM d JOIN rs USING (run_id)
