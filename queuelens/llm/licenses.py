@@ -1,8 +1,8 @@
 """Licence notices in documents, found by comparing passages with licence templates.
 
 Passages (lines, and paragraphs of several lines) and templates are reduced to lower-case
-words. Their sets of word bigrams are compared by the Dice coefficient, twice the shared
-bigrams over the sum of both. A passage meets a template only if its size could reach the
+words. Their word bigrams are compared by the Dice coefficient, twice the shared bigrams
+over the sum of both sizes. A passage meets a template only if its size could reach the
 threshold and it holds one of the template's most telling bigrams, of which a match cannot
 miss all.
 """
@@ -35,13 +35,14 @@ TEMPLATES = [
 ]
 
 
-def _with_bigrams(rows: DataFrame, text: Column) -> DataFrame:
-    """Append ``bigrams``, the distinct pairs of neighbouring words of ``text``; a text of one word has none."""
-    rows = rows.withColumn("words", F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " "))
-    pairs = F.zip_with(
-        F.slice("words", 1, F.size("words") - 1), F.slice("words", 2, F.size("words")), lambda a, b: F.concat_ws(" ", a, b)
-    )
-    return rows.withColumn("bigrams", F.when(F.size("words") > 1, F.array_distinct(pairs)).otherwise(F.array()))
+def _words(text: Column) -> Column:
+    return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+
+
+def _bigrams(words: str) -> Column:
+    """The distinct pairs of neighbouring words of two or more words."""
+    following = F.slice(words, 2, F.size(words))
+    return F.array_distinct(F.zip_with(F.slice(words, 1, F.size(words) - 1), following, lambda a, b: F.concat_ws(" ", a, b)))
 
 
 def find_licenses(
@@ -58,25 +59,28 @@ def find_licenses(
     equally close ones the first by name. Null and empty texts and passages of one word
     match nothing. Repeated rows count once.
     """
-    known = _with_bigrams(docs.sparkSession.createDataFrame(templates, "license string, wording string"), F.col("wording"))
-    size = F.size("bigrams")
-    must_share = F.ceil(size * least / (2 - least)).cast("int")
+    # The size of a text is its number of neighbouring pairs, repeated ones included.
+    size = F.size("words") - 1
+    known = docs.sparkSession.createDataFrame(templates, "license string, wording string").withColumn("words", _words(F.col("wording")))
+    known = known.where(size > 0).withColumn("template", _bigrams("words")).withColumn("template_size", size)
+    low, high = known.agg(F.min("template_size"), F.max("template_size")).first()
+    must_share = F.ceil(F.col("template_size") * least / (2 - least)).cast("int")
     # Long words are rare ones, so the longest bigrams make the shortest lists of passages.
-    telling = F.slice(F.reverse(F.array_sort(F.transform("bigrams", lambda b: F.struct(F.length(b).alias("n"), b.alias("b"))))), 1, size - must_share + 1)
-    keys = known.select("license", F.col("bigrams").alias("template"), F.explode(telling["b"]).alias("bigram"))
-    low, high = known.agg(F.min(size), F.max(size)).first()
+    by_length = F.reverse(F.array_sort(F.transform("template", lambda b: F.struct(F.length(b).alias("n"), b.alias("b")))))
+    telling = F.slice(by_length, 1, F.greatest(F.lit(1), F.size("template") - must_share + 1))
+    keys = known.select("license", "template", "template_size", F.explode(telling["b"]).alias("bigram"))
 
     text = F.col(text_col)
     passages = F.concat(F.split(text, "\n"), F.filter(F.split(text, r"\n[\x20\t\r]*\n"), lambda p: F.contains(p, F.lit("\n"))))
-    rows = docs.select(F.col(id_col).alias("doc"), F.explode(passages).alias("passage"))
-    # Words are counted roughly first: a passage without enough of them, or with too few characters, stops here.
-    rows = _with_bigrams(rows.where(F.length("passage") >= 2 * low * least / (2 - least)), F.col("passage"))
-    rows = rows.where(size.between(low * least / (2 - least), high * (2 - least) / least)).select("doc", "passage", "bigrams")
-    dice = 2 * F.size(F.array_intersect("bigrams", "template")) / (size + F.size("template"))
+    rows = docs.select(F.col(id_col).alias("doc"), F.explode(passages).alias("passage")).withColumn("words", _words(F.col("passage")))
+    # Only passages of a possible size get bigrams.
+    rows = rows.where(size.between(low * least / (2 - least), high * (2 - least) / least))
+    rows = rows.select("doc", "passage", size.alias("size"), _bigrams("words").alias("bigrams"))
+    dice = 2 * F.size(F.array_intersect("bigrams", "template")) / (F.col("size") + F.col("template_size"))
     close = (
         rows.withColumn("bigram", F.explode("bigrams"))
         .join(F.broadcast(keys), "bigram")
-        .where(F.size("template").between(size * least / (2 - least), size * (2 - least) / least))
+        .where(F.col("template_size").between(F.col("size") * least / (2 - least), F.col("size") * (2 - least) / least))
         .withColumn("dice", dice)
         .where(F.col("dice") >= least)
     )
