@@ -28,6 +28,8 @@ from queuelens.llm.tables import thinned, written
 MAGIC = b"\x1f\x8b\x08"
 CHUNK = 1 << 20
 SPLIT_BYTES = 64 << 20
+# More ranges than this share tasks.
+MOST_TASKS = 20_000
 RECORDS = "record_id string, record_type string, url string, payload_bytes bigint, payload_digest string, refers_to string, payload binary"
 
 
@@ -199,4 +201,6 @@ def read_archives(files: DataFrame, payloads: bool = True, split_bytes: int = SP
     ranges = files.select("path", "bytes", start.alias("start")).select(
         "path", "start", F.least(F.col("start") + split_bytes, F.col("bytes")).alias("end")
     )
-    return ranges.repartition(F.xxhash64("path", "start")).mapInArrow(read_ranges(payloads), RECORDS)
+    # A fixed number of partitions, or Spark would merge these few small rows into one task.
+    tasks = files.agg(F.sum(F.ceil(F.col("bytes") / split_bytes))).first()[0] or 1
+    return ranges.repartition(min(int(tasks), MOST_TASKS)).mapInArrow(read_ranges(payloads), RECORDS)
