@@ -29,14 +29,15 @@ SIGNALS = (
     "n_letters",
     "n_marks",
 )
-# Classes of bytes: space, continuation of a character, symbol, A-Z, other letter, other mark.
-SPACE, TAIL, SYMBOL, UPPER, LETTER, MARK = range(6)
+# Classes of bytes: space, continuation of a character, symbol, A-Z, other letter, digit, other mark.
+SPACE, TAIL, SYMBOL, UPPER, LETTER, DIGIT, MARK = range(7)
 KINDS = np.full(256, MARK, dtype=np.uint8)
 KINDS[[9, 10, 11, 12, 13, 32]] = SPACE
 KINDS[0x80:0xC0] = TAIL
 KINDS[0xC0:] = LETTER
 KINDS[ord("a") : ord("z") + 1] = LETTER
 KINDS[ord("A") : ord("Z") + 1] = UPPER
+KINDS[ord("0") : ord("9") + 1] = DIGIT
 KINDS[list(b"#*$%&|<>")] = SYMBOL
 
 # A rule: (measure, good from, good to, bad below, bad above). Between them it abstains.
@@ -49,7 +50,7 @@ RULES = {
     "new_lines": ("n_dup_lines / n_lines", 0.0, 0.05, -1.0, 0.3),
     "new_phrases": ("n_repeat_words / n_words", 0.0, 0.05, -1.0, 0.2),
     "closed_lines": ("n_closed_lines / n_lines", 0.5, 1.0, 0.1, 2.0),
-    "mostly_letters": ("n_letters / word_chars", 0.9, 1.0, 0.7, 2.0),
+    "mostly_letters": ("n_letters / word_chars", 0.9, 1.0, 0.5, 2.0),
 }
 BAD, ABSTAIN, GOOD = 0, 1, 2
 
@@ -86,7 +87,7 @@ def measure_texts(texts: pa.Array) -> pa.Array:
         kinds = KINDS[data]
         for i in range(len(bounds) - 1):
             a, b = bounds[i], bounds[i + 1]
-            n = np.bincount(kinds[a:b], minlength=6)
+            n = np.bincount(kinds[a:b], minlength=7)
             dup, lines, closed = _line_counts(data[a:b].tobytes())
             rows[:, first + i] = (
                 upto[i + 1] - upto[i],
