@@ -62,10 +62,8 @@ def requests_by_id(requests: DataFrame) -> DataFrame:
 
 def _first_order(df: DataFrame) -> Column:
     """Order of an id's replies; rows that tie in all of it are interchangeable."""
-    fields = [F.col("replied_at"), F.col("result").isNull().alias("null_result"), F.col("result"), F.col("run_id")]
-    if "submitted_at" in df.columns:
-        fields.append(F.col("submitted_at"))
-    return F.struct(*fields)
+    echo = ["submitted_at"] if "submitted_at" in df.columns else []
+    return F.struct("replied_at", F.col("result").isNull().alias("null_result"), "result", *echo, "run_id")
 
 
 def first_replies(replies: DataFrame) -> DataFrame:
@@ -196,6 +194,15 @@ def timed_out_requests(requests: DataFrame, replies: DataFrame, as_of=None) -> D
     )
 
 
+def unmatched_reason(status: str) -> Column:
+    """Why a reply found no waiting request, by the status of the request with its id (null: none)."""
+    return (
+        F.when(F.col(status) == F.lit(TIMED_OUT), F.lit("late"))
+        .when(F.col(status) == F.lit(COMPLETED), F.lit("duplicate"))
+        .otherwise(F.lit("unknown"))
+    )
+
+
 def resolve_with_unmatched(requests: DataFrame, replies: DataFrame, as_of=None) -> tuple[DataFrame, DataFrame]:
     """Resolve requests and list unmatched reply rows.
 
@@ -220,17 +227,12 @@ def resolve_with_unmatched(requests: DataFrame, replies: DataFrame, as_of=None)
     for key, first in zip(keys, ("first_echoed_at", "first_replied_at", "first_result", "first_run_id")):
         won = won & F.col(key).eqNullSafe(F.col(first))
     left = F.col("copies") - F.coalesce(won, F.lit(False)).cast("int")
-    reason = (
-        F.when(F.col("request_status") == F.lit(TIMED_OUT), F.lit("late"))
-        .when(F.col("request_status") == F.lit(COMPLETED), F.lit("duplicate"))
-        .otherwise(F.lit("unknown"))
-    )
     unmatched = rows.withColumn("copy", F.explode(F.when(left > 0, F.sequence(F.lit(1), left)))).select(
         "request_id",
         "submitted_at",
         "replied_at",
         "result",
-        reason.alias("reason"),
+        unmatched_reason("request_status").alias("reason"),
         micros_between("replied_at", "submitted_at").alias("latency_us"),
     )
     return resolved, unmatched
