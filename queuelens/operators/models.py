@@ -10,10 +10,11 @@ streams alike.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from queuelens.functions.columns import length_or_zero
+from queuelens.functions.features import json_int_field
 from queuelens.operators.resolution import COMPLETED, distinct_requests, requests_by_id, resolve
 from queuelens.operators.scoring import score_with_registered_model
 
@@ -112,6 +113,52 @@ def score_with_pipeline(model, requests: DataFrame, output_col: str = "predictio
     return scored.withColumnRenamed("prediction", output_col) if output_col != "prediction" else scored
 
 
+def quality_features(requests: DataFrame, labels: DataFrame) -> DataFrame:
+    """Distinct labelled requests with ``length`` of ``foo``, ``priority`` (0 when absent) and ``label``."""
+    rows = requests_by_id(requests.select("request_id", "submitted_at", "foo", "extra"))
+    return rows.join(labels.select("request_id", "label"), "request_id").select(
+        "submitted_at",
+        length_or_zero("foo").cast("double").alias("length"),
+        F.coalesce(json_int_field("extra", "priority")[0], F.lit(0)).cast("double").alias("priority"),
+        "label",
+    )
+
+
+def fit_quality_candidate(rows: DataFrame):
+    """Least-squares fit of ``label`` on ``length`` and ``priority``, as a pipeline that can be saved."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    assemble = VectorAssembler(inputCols=["length", "priority"], outputCol="features")
+    return Pipeline(stages=[assemble, LinearRegression(labelCol="label", solver="normal", regParam=0.0)]).fit(rows)
+
+
+def compare_scorers(rows: DataFrame, scorers: dict[str, Column]) -> DataFrame:
+    """Error of each named prediction against ``label`` over all rows, and which has the lowest.
+
+    All scorers are measured in one pass. Without rows the errors are null and none is best.
+    """
+    errors = {name: prediction - F.col("label") for name, prediction in scorers.items()}
+    measured = rows.agg(
+        F.count("*").alias("n"),
+        F.array(
+            *(
+                F.struct(
+                    F.lit(name).alias("scorer"),
+                    F.avg(F.abs(error)).alias("mae"),
+                    F.sqrt(F.avg(error * error)).alias("rmse"),
+                )
+                for name, error in errors.items()
+            )
+        ).alias("scorers"),
+    )
+    lowest = F.array_min("scorers.rmse").alias("lowest")
+    return measured.select("n", lowest, F.inline("scorers")).select(
+        "scorer", "n", "mae", "rmse", F.coalesce(F.col("rmse") == F.col("lowest"), F.lit(False)).alias("best")
+    )
+
+
 def model_error_report(requests: DataFrame, replies: DataFrame, labels: DataFrame) -> DataFrame:
     """Per model: bias, mean absolute error and RMSE of answered results against later labels."""
     done = resolve(requests, replies, keep=("model_id",)).filter(

@@ -13,10 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from queuelens.functions.columns import utc_timestamp
 from queuelens.functions.sizing import scratch_path
 from queuelens.operators import (
     admission,
     checks,
+    incidents,
     metrics,
     models,
     replies as reply_ops,
@@ -38,6 +40,9 @@ TRAFFIC_SPAN = ("2026-05-04 08:00:00", "2026-05-04 12:00:00")
 # Model whose feature record is conformed, and the two versions compared.
 CONFORM_MODEL_ID = 202
 QUALITY_MODEL_IDS = (201, 202)
+# Registered name of the quality model; requests from this time on test a retrained one.
+QUALITY_MODEL_NAME = "quality-linear"
+RETRAIN_CUT = "2026-05-04 11:00:00"
 
 
 def _logs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -411,6 +416,36 @@ def request_trace_to(spark: SparkSession, data_dir: str, out: str) -> None:
     write_table(request_trace(spark, data_dir), out)
 
 
+def failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request whose caller got an error, with its message and stage."""
+    req, rep = _logs(spark, data_dir, "requests", "replies")
+    return incidents.failed_requests(req, rep)
+
+
+def caller_quota_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Callers and minutes above the quota of requests."""
+    (req,) = _logs(spark, data_dir, "requests")
+    return incidents.caller_quota_breaches(req)
+
+
+def feature_drift_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift of text lengths from the labelled requests, per model and hour."""
+    req, fb = _logs(spark, data_dir, "requests", "feedback")
+    return incidents.feature_drift_by_hour(req, models.latest_labels(fb))
+
+
+def service_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of minutes with too many timeouts per node, and their impact."""
+    req, rep, r = _logs(spark, data_dir, "requests", "replies", "runs")
+    return incidents.service_incidents(req, rep, r)
+
+
+def meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service's meters as read at each minute's end."""
+    req, rep = _logs(spark, data_dir, "requests", "replies")
+    return incidents.meter_readings(req, rep)
+
+
 # --- checks ---------------------------------------------------------------------------
 
 
@@ -515,6 +550,20 @@ def _fit_and_reload(spark: SparkSession, req: DataFrame, fb: DataFrame):
     return models.save_and_reload(fitted, scratch_path(spark, "quality-model"))
 
 
+def retrain_quality_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save a new quality model on earlier requests; test it and the registered versions on later ones."""
+    req, fb, registry = _logs(spark, data_dir, "requests", "feedback", "models")
+    rows = models.quality_features(req, models.latest_labels(fb))
+    earlier = F.col("submitted_at") < utc_timestamp(RETRAIN_CUT)
+    fitted = models.fit_quality_candidate(rows.where(earlier))
+    candidate = models.save_and_reload(fitted, scratch_path(spark, "quality-candidate"))
+    # The versions of one model are few.
+    versions = registry.where(F.col("name") == QUALITY_MODEL_NAME).select("model_id", "intercept", "slope").collect()
+    scorers = {str(v.model_id): F.lit(v.intercept) + F.lit(v.slope) * F.col("length") for v in versions}
+    tested = candidate.transform(rows.where(~earlier))
+    return models.compare_scorers(tested, {"candidate": F.col("prediction")} | scorers)
+
+
 def score_with_fitted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, save and reload the length regression, then score every distinct request."""
     req, fb = _logs(spark, data_dir, "requests", "feedback")
