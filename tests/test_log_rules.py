@@ -62,10 +62,10 @@ def test_gauge_carries_its_level_over_hours(spark):
     assert [r["depth"] for r in found] == [2, 2, 1]
 
 
-def test_late_row_reports_do_not_count_as_unmatched(spark, tmp_dir):
+def test_only_unmatched_replies_count_as_unmatched(spark, tmp_dir):
     blank = {f.name: None for f in EVENTS.fields}
-    micros = int(at(0).timestamp() * 1e6)
-    events = [blank | {"kind": kind, "request_id": "r", "submitted_us": micros, "n": n} for kind, n in (("late_row", 4), ("unmatched", 2))]
+    kinds = ["late_row", "outcome", "unmatched", "unmatched"]
+    events = [blank | {"kind": kind, "request_id": "r", "submitted_at": at(0)} for kind in kinds]
     spark.createDataFrame([tuple(e.values()) for e in events], EVENTS).write.parquet(os.path.join(tmp_dir, "events"))
     found = jobs.stream_request_counters(spark.read.parquet(os.path.join(tmp_dir, "events"))).collect()
     assert [r["unmatched"] for r in found] == [2]
