@@ -199,31 +199,20 @@ def lost_requests(requests: DataFrame, replies: DataFrame, runs: DataFrame, buck
         )
     ).join(replies.select("request_id"), "request_id", "left_anti")
     lost = lost.withColumn("bucket", _bucket_of("submitted_at", bucket_us))
-    # A run still going covers up to the latest request in the log; one scalar
-    # bound read from a single-column aggregate, not from the lost set itself.
-    latest = requests.agg(F.max(F.unix_micros("submitted_at"))).first()[0]
-    open_end = F.timestamp_micros(
-        F.greatest(F.unix_micros("started_at"), F.lit(latest if latest is not None else 0)) + F.lit(1)
-    )
-    covering = (
-        serving_runs(runs)
-        .select(
-            "node",
-            "run_id",
-            "stop_reason",
-            "started_at",
-            "stopped_at",
-            F.coalesce(F.col("stopped_at"), open_end).alias("until"),
-        )
-        .filter(F.col("until") > F.col("started_at"))
-    )
-    covering = _bucketed(covering, "started_at", "until", bucket_us).drop("until")
+    serving = serving_runs(runs).select("node", "run_id", "stop_reason", "started_at", "stopped_at")
+    # A run without a stop counts until the next such run of its node starts, which then wins.
+    # That leaves one run with no end for each node.
+    order = Window.partitionBy("node").orderBy("started_at", "run_id")
+    unstopped = serving.where("stopped_at is null").withColumn("until", F.lead("started_at").over(order))
+    ended = serving.where("stopped_at is not null").withColumn("until", F.col("stopped_at"))
+    ended = ended.union(unstopped.where("until is not null")).where("until > started_at")
+    covering = _bucketed(ended, "started_at", "until", bucket_us)
+    run = ["request_id", "started_at", "run_id", "stop_reason"]
+    within = lost.join(covering, ["node", "bucket"]).where("started_at <= submitted_at and submitted_at < until")
+    after = lost.join(unstopped.where("until is null"), "node").where("started_at <= submitted_at")
     cand = (
-        lost.join(covering, ["node", "bucket"])
-        .filter(
-            (F.col("started_at") <= F.col("submitted_at"))
-            & (F.col("stopped_at").isNull() | (F.col("stopped_at") > F.col("submitted_at")))
-        )
+        within.select(*run)
+        .union(after.select(*run))
         .groupBy("request_id")
         .agg(F.max(F.struct("started_at", "run_id", "stop_reason")).alias("run"))
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from builders import at, request, requests_df
+from builders import at, replies_df, reply, request, requests_df
 
 from queuelens.operators import retries, runs
 from queuelens.sources.schemas import RUNS
@@ -121,3 +121,26 @@ def test_option_audit_last_wins(spark):
     rows = [_run(1, "n", 0, 1, None, options=opts), _run(2, "n", 0, 1, None, options=[])]
     got = {(r["run_id"], r["option_key"]): (r["option_value"], r["occurrences"]) for r in runs.run_option_audit(spark.createDataFrame(rows, RUNS)).collect()}
     assert got == {(1, "a"): ("3", 2), (1, "b"): ("2", 1), (1, "A"): ("4", 1)}
+
+
+def test_lost_requests_name_the_run_that_served_their_node(spark):
+    log = spark.createDataFrame(
+        [
+            _run(1, "n1", 0, 4_000, "stopped"),
+            _run(2, "n1", 5_000, None, None),  # died without a record of its stop
+            _run(3, "n1", 6_000, 7_000, "failed"),
+            _run(4, "n1", 8_000, None, None),
+            _run(5, "n1", 8_500, 9_000, "invalid config"),
+            _run(6, "n2", 0, None, None),
+        ],
+        RUNS,
+    )
+    # Seconds after the first run's start; the log's base time is an hour later.
+    seconds = {"in1": 3_700, "gap": 4_500, "in2": 5_500, "in3": 6_500, "again2": 7_500, "in4": 8_600, "much later": 90_000}
+    rows = [request(rid, (s - 3_600) * 1_000, deq_ms=None) for rid, s in seconds.items()]
+    rows += [request("other", 0, deq_ms=None, node="n2"), request("nowhere", 0, deq_ms=None, node="n3")]
+    rows += [request("scored", 0), request("refused", 0, rejected=True), request("answered", 0, deq_ms=None)]
+    lost = runs.lost_requests(requests_df(spark, rows), replies_df(spark, [reply("answered", 0, 5)]), log)
+    assert {r["request_id"]: r["run_id"] for r in lost.collect()} == {
+        "in1": 1, "gap": None, "in2": 2, "in3": 3, "again2": 2, "in4": 4, "much later": 4, "other": 6, "nowhere": None,
+    }
