@@ -1,6 +1,6 @@
 """Find training documents that contain benchmark items, also where some words were replaced.
 
-Spaced seeds: a mask selects eight words out of a window and ignores the rest. Training and
+Spaced seeds: a mask selects four words out of a window and ignores the rest. Training and
 benchmark windows that agree on the selected words meet in a join on one hash. Around each
 hit the two texts are then compared word by word at the same offset.
 """
@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from queuelens.llm.tables import written
 
-# Words that count (1) and are ignored (0). A replaced word spoils the windows that select it only.
-MASKS = ("11111111", "11011011011", "101110011101")
+# Words that count (1) and are ignored (0). Wherever the replaced words are, a stretch of which
+# ``OVERLAP_SHARE`` agrees holds at least one of these in full.
+MASKS = ("1111", "11011", "1100011")
+# Words of the shortest item that is searched for.
+LEAST_WORDS = 8
 # Words compared around a hit, and the share of them that must agree.
 OVERLAP_WORDS = 16
 OVERLAP_SHARE = 0.75
@@ -82,7 +85,7 @@ def find_leaks(
     """
     items = written(
         benchmark.select(F.col(item_col).alias("item"), words_of(item_text_col).alias("words"))
-        .where(F.size("words") >= min(map(len, MASKS)))
+        .where(F.size("words") >= LEAST_WORDS)
         .distinct(),
         "items",
     )

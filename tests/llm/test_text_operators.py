@@ -3,12 +3,13 @@
 import base64
 import hashlib
 import re
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from queuelens.functions.sizing import scratch_path
-from queuelens.llm.decontamination import find_leaks
+from queuelens.llm.decontamination import LEAST_WORDS, MASKS, OVERLAP_SHARE, OVERLAP_WORDS, find_leaks
 from queuelens.llm.language_id import fit_languages, with_language
 from queuelens.llm.licenses import find_licenses
 from queuelens.llm.personal_data import redacted, span_list, with_personal_data
@@ -47,6 +48,22 @@ def test_leaks_with_replaced_words_but_not_clean_texts(spark):
     assert find_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"), nothing).collect() == []
 
 
+def test_leaks_with_every_fourth_or_fifth_word_replaced(spark):
+    docs = [(n, " ".join("other" if i % n == n - 1 else w for i, w in enumerate(ITEM.split()))) for n in (3, 4, 5)]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame([(10, ITEM)], "item_id bigint, text string"))
+    assert {(r["doc_id"], r["first_word"]) for r in found.collect()} == {(4, 0), (5, 0)}
+
+
+def test_every_stretch_that_counts_as_a_leak_holds_a_mask():
+    for n in range(LEAST_WORDS, OVERLAP_WORDS + 1):
+        for replaced in combinations(range(n), int(n * (1 - OVERLAP_SHARE))):
+            assert any(
+                all(i + k not in replaced for k, c in enumerate(mask) if c == "1")
+                for mask in MASKS
+                for i in range(n - len(mask) + 1)
+            )
+
+
 def test_mix_meets_its_targets_and_repeats_whole_documents(spark):
     sizes = {"a": 3, "b": 7, None: 5, "c": 0}
     rows = [(100 * k + i, "w " * n * (i % 4 + 1), s) for k, (s, n) in enumerate(sizes.items()) for i in range(60)]
