@@ -26,6 +26,10 @@ from queuelens.llm.source_mix import (
 from queuelens.llm.tables import read_corpus, thinned, written
 
 
+# Training documents that share this much of their five-word shingles count as one.
+SIMILARITY = 0.8
+
+
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Documents whose ``doc_id`` is not in ``ids``; only texts that may be in it are shuffled."""
     maybe = thinned(docs, ids, "doc_id").join(ids, "doc_id", "left_anti").select(docs.columns)
@@ -40,7 +44,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates, and one row of each repeated id."""
-    found = near_duplicates(docs).groupBy("doc_id").agg(F.first("kept").alias("kept"), F.count("*").alias("copies"))
+    groups = near_duplicates(docs, similarity=SIMILARITY)
+    found = groups.groupBy("doc_id").agg(F.first("kept").alias("kept"), F.count("*").alias("copies"))
     marked = written(found.where("doc_id is not null and (not kept or copies > 1)"), "marked")
     again = marked.where("kept").select("doc_id")
     repeated = thinned(docs, again, "doc_id").join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"])

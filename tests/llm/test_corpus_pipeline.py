@@ -27,3 +27,11 @@ def test_stages_keep_clean_documents_and_their_columns(spark, tmp_path):
     assert {(r["signals"], r["size"], r["row"]) for r in docs.collect()} == {("own", "own", 4)}
     assert docs.columns[-1] == "shard"
     assert docs.where("n_chars != length(text)").count() == 0
+
+
+def test_near_copies_at_four_fifths_are_dropped(spark, tmp_path):
+    # 100 shingles each; one replaced word changes five: 90 of 110 are shared, then 85 of 115.
+    words = [f"w{i}" for i in range(104)]
+    replaced = lambda *at: " ".join("other" if i in at else w for i, w in enumerate(words))
+    docs = spark.createDataFrame([(1, replaced()), (2, replaced(20, 60)), (3, replaced(30, 50, 80))], "doc_id bigint, text string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.keep_one_of_each(spark, docs, str(tmp_path)).collect()) == [1, 3]
