@@ -9,6 +9,8 @@ from queuelens.functions.sizing import scratch_path
 from queuelens.llm.decontamination import find_leaks
 from queuelens.llm.language_id import fit_languages, with_language
 from queuelens.llm.licenses import find_licenses
+from queuelens.llm.line_dedup import without_repeated_lines
+from queuelens.llm.merkle import merkle_manifest, row_digest
 from queuelens.llm.near_duplicates import near_duplicates
 from queuelens.llm.personal_data import BASE_KINDS, span_list, with_personal_data
 from queuelens.llm.quality_rules import SIGNALS, fit_rules, judge_quality, with_signals
@@ -16,6 +18,7 @@ from queuelens.llm.sharding import shard_documents
 from queuelens.llm.source_mix import measure_documents, mix_sources, mix_thresholds, rotating_weights
 from queuelens.llm.tables import read_corpus, written
 from queuelens.llm.url_filter import ALLOW, BLOCK, judge_urls
+from queuelens.llm.vector_codes import compress_vectors
 from queuelens.llm.warc import read_archives, write_archives
 
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
@@ -106,3 +109,45 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices found in documents, one row for each document and licence."""
     return find_licenses(read_corpus(spark, data_dir, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the long lines that it shares with many others: counts, digest of the rest, kept runs."""
+    kept = without_repeated_lines(read_corpus(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"), "keep")
+
+
+def dataset_manifest(docs: DataFrame) -> DataFrame:
+    """Merkle manifest of documents, checked against their texts as they are found now (``found_text``).
+
+    Returns for each document its leaf, the roots of its source and of everything, a digest of
+    its proof, the root that the found text leads to, and whether the document is unchanged.
+    """
+    fields = ("doc_id", "source", "lang", "n_chars")
+    changed = F.when(~F.col("found_text").eqNullSafe(F.col("text")), row_digest(*fields, "found_text"))
+    leaves = docs.select(
+        F.col("source").alias("tree"), F.col("doc_id").alias("id"), row_digest(*fields, "text").alias("digest"), changed.alias("claimed")
+    )
+    siblings = F.transform("proof", lambda step: F.concat(step["left"], step["right"]))
+    return merkle_manifest(leaves).select(
+        F.col("id").alias("doc_id"),
+        F.col("digest").alias("leaf"),
+        "subroot",
+        "root",
+        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable vector's code with its error, the error of all vectors with its label, and the codebooks' digest."""
+    codes, codebooks = compress_vectors(read_corpus(spark, data_dir, "embeddings"))
+    labels = codes.groupBy(F.col("label").alias("name")).agg(F.sum("error").alias("label_error"))
+    return codes.join(labels, F.col("label").eqNullSafe(F.col("name"))).select(
+        F.col("id").alias("vec_id"),
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.digest()).alias("codebooks_sha256"),
+    )
