@@ -219,7 +219,8 @@ def merkle_manifest(leaves: DataFrame) -> DataFrame:
 
     An empty table has no row and so no root.
     """
-    nodes = written(with_places(leaves, F.col("id").asc_nulls_first(), "digest"), "leaves")
+    # Sorting by range reads its input twice; digests are worked out once.
+    nodes = written(with_places(written(leaves, "digests"), F.col("id").asc_nulls_first(), "digest"), "leaves")
     within = paths(tops(nodes))
     groups = written(within.groupBy("tree").agg(F.first("subroot").alias("digest")), "subroots")
     ordered = with_places(groups.select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest"), F.col("name").asc_nulls_first())

@@ -61,11 +61,11 @@ class Displacements:
     def __init__(self, history: list[np.ndarray], part: int) -> None:
         steps = np.stack([history[-1][part] - old[part] for old in history]).astype(np.float64)
         self.own = np.sqrt((steps * steps).sum(axis=2))
-        order = np.argsort(self.own, axis=1)
+        # Two entries that never move stand in where there are fewer.
+        reach = np.pad(self.own, ((0, 0), (0, 2)))
+        order, rounds = np.argsort(reach, axis=1), np.arange(len(history))
         self.farthest = order[:, -1]
-        rounds = np.arange(len(history))
-        self.most = self.own[rounds, self.farthest]
-        self.second = self.own[rounds, order[:, -2]] if order.shape[1] > 1 else np.zeros(len(history))
+        self.most, self.second = reach[rounds, self.farthest], reach[rounds, order[:, -2]]
 
     def of_others(self, code: np.ndarray, since: np.ndarray) -> np.ndarray:
         """The largest displacement among all entries but the part's own."""
