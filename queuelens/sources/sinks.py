@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a batch DataFrame as Parquet; the default replaces earlier output."""
@@ -25,24 +27,33 @@ def write_stream(
     available_now: bool = False,
     output_mode: str = "append",
     state_partitions: int | None = None,
+    keyed_timers: bool = False,
 ) -> StreamingQuery:
     """Start a stream that appends Parquet files to ``path``.
 
     ``trigger`` is a processing-time interval such as ``"10 seconds"``;
     ``available_now`` instead reads everything present and stops.
-    ``state_partitions`` sets the number of shuffle and state partitions of a
-    query starting without a checkpoint (Spark fixes it at the first start and
-    keeps it in the checkpoint); the session's setting is left unchanged.
+    ``state_partitions`` sets the number of shuffle and state partitions, and
+    ``keyed_timers`` chooses the RocksDB state store, which jobs with timers per
+    key need. Both hold for a query starting without a checkpoint (Spark fixes
+    them at the first start and keeps them in the checkpoint); the session's
+    settings are left unchanged.
     """
+    settings = {}
     if state_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    if keyed_timers:
+        settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB
+    if settings:
         conf = df.sparkSession.conf
-        key = "spark.sql.shuffle.partitions"
-        before = conf.get(key)
-        conf.set(key, str(state_partitions))
+        before = {key: conf.get(key) for key in settings}
+        for key, value in settings.items():
+            conf.set(key, value)
         try:
             return write_stream(df, path, checkpoint, query_name, trigger, available_now, output_mode)
         finally:
-            conf.set(key, before)
+            for key, value in before.items():
+                conf.set(key, value)
     writer = (
         df.writeStream.format("parquet")
         .outputMode(output_mode)
