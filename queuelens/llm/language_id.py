@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from queuelens.llm.grams import CELLS, gram_cells
@@ -26,7 +26,7 @@ SWITCH = 8.0
 SCRIPT_SHARE = 0.001
 UNKNOWN = "und"
 
-# Everything but letters reads as a space, and A to Z as lower case.
+# Of single bytes only letters are left, A to Z as lower case.
 LETTERS = np.full(256, 32, dtype=np.uint8)
 LETTERS[0x80:] = np.arange(0x80, 0x100)
 LETTERS[97:123] = np.arange(97, 123)
@@ -42,15 +42,15 @@ for number, (low, high) in enumerate(
 N_SCRIPTS = 8
 
 
+def only_letters(text: str | Column) -> Column:
+    """The text with a space for everything that is neither a letter nor a mark on one; null without letters."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(text.rlike(r"\p{L}"), F.regexp_replace(text, r"[^\p{L}\p{M}]+", " "))
+
+
 def letter_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text bytes as letters and spaces, with the starts and ends of words and their number before each bound."""
-    # General punctuation and symbols (E2 ..) and the signs of Latin-1 (C2 ..) are no letters.
+    """Lower-case bytes of letters and spaces, with the starts and ends of words and their number before each bound."""
     plain = LETTERS[data]
-    for lead, length in ((0xC2, 2), (0xE2, 3)):
-        at = np.flatnonzero(data == lead)
-        for k in range(length):
-            plain[at[at + k < len(data)] + k] = 32
-    plain[(data >= 0xF0)] = 32
     return plain, *word_spans(plain, bounds)
 
 
@@ -86,7 +86,7 @@ class LanguageModel:
 
 def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Learn from all documents with a language. One fixed-size table per language reaches the driver."""
-    rows = docs.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    rows = docs.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), only_letters(text_col).alias("text"))
     counts = rows.mapInArrow(count_batches, "lang string, cell bigint, n bigint").groupBy("lang", "cell").agg(F.sum("n").alias("n"))
     found = counts.toPandas()
     langs = sorted(found["lang"].unique())
@@ -176,4 +176,4 @@ def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text")
     Spans count words made of letters. Null and empty texts have no span.
     """
     kind = "struct<lang:string,share:double,spans:array<struct<lang:string,first_word:bigint,n_words:bigint>>>"
-    return docs.withColumn("language", F.arrow_udf(label_texts(model), kind)(F.col(text_col)))
+    return docs.withColumn("language", F.arrow_udf(label_texts(model), kind)(only_letters(text_col)))

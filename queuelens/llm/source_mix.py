@@ -125,17 +125,10 @@ def mix_sources(measured: DataFrame, thresholds: DataFrame) -> DataFrame:
     )
 
 
-def repeat_documents(mixed: DataFrame, text_col: str = "text") -> DataFrame:
-    """Turn ``taken`` into rows: a document for each time it is taken whole, then its first words for what is left."""
-    size, taken = F.col("size"), F.col("taken")
-    times = F.when(size > 0, F.ceil(taken / size)).otherwise(0).cast("int")
-    left = taken - F.col("turn") * size
-    start = F.array_join(F.slice(F.regexp_extract_all(text_col, F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0)), 1, left), "")
-    return (
-        mixed.withColumn("turn", F.explode(F.when(times > 0, F.sequence(F.lit(0), times - 1))))
-        .withColumn(text_col, F.when(left >= size, F.col(text_col)).otherwise(start))
-        .drop("turn")
-    )
+def repeat_documents(mixed: DataFrame) -> DataFrame:
+    """Turn ``taken`` into rows: each document as often as it is taken, rounded to whole times."""
+    times = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
+    return mixed.withColumn("turn", F.explode(F.when(times > 0, F.sequence(F.lit(1), times)))).drop("turn")
 
 
 def rotating_weights(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2)) -> DataFrame:

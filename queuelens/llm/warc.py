@@ -27,6 +27,8 @@ from queuelens.llm.tables import thinned, written
 
 MAGIC = b"\x1f\x8b\x08"
 CHUNK = 1 << 20
+# Compressed bytes handed to the decoder at a time.
+PIECE = 1 << 16
 SPLIT_BYTES = 64 << 20
 # More ranges than this share tasks.
 MOST_TASKS = 20_000
@@ -124,6 +126,20 @@ def write_archives(
     return written(single.union(repeated).mapInArrow(archive_writer(folder, date), "path string, bytes bigint, records bigint"), "archives")
 
 
+def buffered(file) -> Callable[[int, int], bytes]:
+    """Reading at any position through one buffer, so that small records share a read."""
+    start, held = 0, b""
+
+    def read_at(at: int, n: int) -> bytes:
+        nonlocal start, held
+        if not start <= at <= at + n <= start + len(held):
+            file.seek(at)
+            start, held = at, file.read(max(n, CHUNK))
+        return held[at - start : at - start + n]
+
+    return read_at
+
+
 def find_member(read_at: Callable[[int, int], bytes], start: int, end: int) -> int | None:
     """Position of the first record that starts in the range, told by its decoded header."""
     while start < end:
@@ -147,7 +163,7 @@ def read_member(read_at: Callable[[int, int], bytes], start: int) -> tuple[bytes
     """The decompressed member at ``start`` and the position after it."""
     unpacker, parts, at = zlib.decompressobj(31), [], start
     while not unpacker.eof:
-        data = read_at(at, CHUNK)
+        data = read_at(at, PIECE)
         if not data:
             raise zlib.error("the file ends within a record")
         parts.append(unpacker.decompress(data))
@@ -166,11 +182,7 @@ def read_ranges(payloads: bool):
             store, path = open_store(piece["path"])
             rows, held = [], 0
             with store.open_input_file(path) as file:
-
-                def read_at(at: int, n: int) -> bytes:
-                    file.seek(at)
-                    return file.read(n)
-
+                read_at = buffered(file)
                 at = find_member(read_at, piece["start"], piece["end"])
                 while at is not None and at < piece["end"]:
                     try:

@@ -23,7 +23,7 @@ from queuelens.llm.source_mix import (
     rotating_weights,
 )
 from queuelens.llm.url_filter import judge_urls
-from queuelens.llm.warc import read_archives, write_archives
+from queuelens.llm.warc import buffered, read_archives, write_archives
 
 DOCS = "doc_id bigint, text string, source string"
 ITEM = "the quick brown fox jumps over the lazy dog while seven grey cats watch from a warm old roof"
@@ -79,8 +79,12 @@ def test_mix_meets_its_targets_and_repeats_whole_documents(spark):
     assert {s: r["target"] for s, r in by_source.items()} == pytest.approx({"a": 900, None: 1500, "c": 0, "b": 975})
     assert all(abs(r["taken"] - r["target"]) <= 1 for r in by_source.values())
     again = repeat_documents(mixed)
-    words = again.select(F.sum(F.regexp_count("text", F.lit(r"\S+")))).first()[0]
-    assert words == sum(r["taken"] for r in by_source.values())
+    words = {r[0]: r[1] for r in again.groupBy("source").agg(F.sum(F.regexp_count("text", F.lit(r"\S+")))).collect()}
+    # Documents are whole, so a source can miss its words by half of its longest document.
+    for source, row in by_source.items():
+        longest = measured.where(F.col("source").eqNullSafe(F.lit(source))).agg(F.max("size")).first()[0]
+        assert abs(words.get(source, 0) - row["taken"]) <= longest / 2
+    assert again.join(measured, ["doc_id", "text"], "left_anti").where("text is not null").count() == 0
     empty = measured.limit(0)
     assert mix_sources(empty, mix_thresholds(empty, rotating_weights(empty))).collect() == []
 
@@ -171,6 +175,54 @@ def test_languages_of_whole_and_mixed_texts(spark):
     assert with_language(spark.createDataFrame(rows, "doc_id int, text string"), none).where("language.lang != 'und'").count() == 0
 
 
+def test_only_texts_without_letters_have_no_language(spark):
+    train = spark.createDataFrame([("the boats lay still " * 9, "en"), ("die boote lagen still " * 9, "de")], "text string, lang string")
+    texts = ["😀😀 👍", "。！？", "١٢٣", "×÷", "！１２", "\u0301", " ", "ⵜⴰⵎⴰⵣⵉⵖⵜ", "𐌰𐌱", "µ", "日本語", "a"]
+    found = with_language(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), fit_languages(train))
+    langs = [r["language"]["lang"] for r in found.orderBy("doc_id").collect()]
+    assert langs[:7] == ["und"] * 7 and not set(langs[7:]) - {"en", "de"}
+
+
+def test_license_notices_within_lines_and_versions_apart(spark):
+    gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    expected = {
+        "Copyright 2020 Foo Inc. Released under the MIT License. See the LICENSE file.": "MIT",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0-only",
+        "This work is licensed under the GNU General Public License, version 2 or later.": "GPL-2.0-or-later",
+        gnu.format("program", "Affero General", 3): "AGPL-3.0-or-later",
+        gnu.format("library", "Lesser General", "2.1"): "LGPL-2.1-or-later",
+        gnu.format("program", "General", 3): "GPL-3.0-or-later",
+        "Licensed under CC BY 3.0.": "CC-BY-3.0",
+        "all texts here are licensed under cc by-nc-sa 2.5, and so on " + "for a while " * 9_000: "CC-BY-NC-SA-2.5",
+        "Licensed under CC BY 7.0.": None,
+        "The driver's license was valid under the general rules of version 3 of the public code.": None,
+    }
+    rows = [(i, text, "own") for i, text in enumerate(expected)]
+    found = find_licenses(spark.createDataFrame(rows, "doc_id int, text string, license string")).collect()
+    assert {(r["doc_id"], r["license"]) for r in found} == {(i, name) for i, name in enumerate(expected.values()) if name}
+    assert find_licenses(spark.createDataFrame([], "doc_id int, text string")).collect() == []
+
+
+def test_small_records_share_reads(tmp_path):
+    path = tmp_path / "some.bin"
+    path.write_bytes(bytes(range(256)) * 20_000)
+
+    class Counted:
+        def __init__(self, file):
+            self.file, self.bytes, self.seek = file, 0, file.seek
+
+        def read(self, n):
+            data = self.file.read(n)
+            self.bytes += len(data)
+            return data
+
+    with open(path, "rb") as file:
+        counted = Counted(file)
+        read_at = buffered(counted)
+        assert all(read_at(at, 1 << 16)[:2] == bytes([at % 256, (at + 1) % 256]) for at in range(0, 5_000_000, 250))
+    assert counted.bytes < 1.1 * path.stat().st_size
+
+
 def test_license_notices(spark):
     grant = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\nin the Software without restriction, including without limitation the rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or sell\ncopies of the Software, and to permit persons to whom the Software is\nfurnished to do so, subject to the following conditions:"
     rows = [
