@@ -59,13 +59,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_sources_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them; the last one of a source may be cut to fit its budget."""
+    """Documents as often as the mix takes them, each one whole."""
     measured = measure_documents(docs.select("doc_id", "source", "text", F.struct("*").alias("row")))
     sizes = written(measured.select("source", "size", "place"), "measured")
-    mixed = repeat_documents(mix_sources(measured, mix_thresholds(sizes, rotating_weights(sizes))))
-    same = F.col("text").eqNullSafe(F.col("row.text"))
-    changed = {"text": F.col("text"), "n_chars": F.when(same, F.col("row.n_chars")).otherwise(F.length("text"))}
-    return mixed.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
+    return repeat_documents(mix_sources(measured, mix_thresholds(sizes, rotating_weights(sizes)))).select("row.*")
 
 
 def place_on_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
