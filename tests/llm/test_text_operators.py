@@ -2,9 +2,11 @@
 
 import base64
 import hashlib
+import random
 import re
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from queuelens.functions.sizing import scratch_path
 from queuelens.llm.decontamination import LEAST_WORDS, MASKS, OVERLAP_SHARE, OVERLAP_WORDS, find_leaks
 from queuelens.llm.language_id import fit_languages, with_language
 from queuelens.llm.licenses import find_licenses
-from queuelens.llm.personal_data import redacted, span_list, with_personal_data
+from queuelens.llm.personal_data import best_spans, find_spans, fit_spans, proposals, redacted, span_list, with_personal_data
 from queuelens.llm.quality_rules import fit_rules, judge_quality, with_signals
 from queuelens.llm.sharding import fill_table, shard_documents
 from queuelens.llm.source_mix import (
@@ -123,6 +125,49 @@ def test_personal_data_spans_and_redaction(spark):
     assert found[5]["spans"] == ""
 
 
+def spans_of(text):
+    found = find_spans(fit_spans())(pa.array([text]))[0].as_py()
+    return [text[s["start"] : s["end"]] for s in found]
+
+
+def test_overlapping_proposals_leave_whole_numbers():
+    """All numbers are made up."""
+    expected = {
+        "tel 0211 / 123456": ["0211 / 123456"],
+        "call 555 - 123 - 4567": ["555 - 123 - 4567"],
+        "555-123-4567 555-987-6543": ["555-123-4567", "555-987-6543"],
+        "call (212) 555-0199, (212) 555-0188": ["(212) 555-0199", "(212) 555-0188"],
+        "1 2 3 4 5 6 7 8 9 10 11 12": [],
+        "on 2020-01-05 at 10:30:22, order 12345678": [],
+        "a" * 200 + ".b (at) mail (dot) org": ["a" * 200 + ".b (at) mail (dot) org"],
+    }
+    assert {text: spans_of(text) for text in expected} == expected
+    assert len(proposals("555-123-4567 555-987-6543")) > 5
+
+
+def test_numbers_of_shapes_not_learned_from_are_found():
+    pick, found = random.Random(3), 0
+    shapes = ["0## ### ## ##", "(0##) #######", "###/###-####", "###-####-####", "0####-#####", "### #### ####"]
+    for i in range(300):
+        number = "".join(pick.choice("23456789") if c == "#" else c for c in shapes[i % len(shapes)])
+        found += number in spans_of(f"{pick.choice(['my number is ', 'tel. ', 'call '])}{number}{pick.choice(['.', ' today', ''])}")
+    assert found >= 240
+
+
+def test_best_spans_equal_a_search_of_all_sets():
+    pick = random.Random(1)
+    for _ in range(300):
+        spans = [(s, 4, s + pick.randrange(1, 6), float(pick.randrange(1, 9))) for s in (pick.randrange(12) for _ in range(pick.randrange(7)))]
+        sets = (c for n in range(len(spans) + 1) for c in combinations(spans, n))
+        apart = (c for c in sets if all(a[2] <= b[0] or b[2] <= a[0] for a, b in combinations(c, 2)))
+        worth = {s[:3]: 0.0 for s in spans}
+        for s in spans:
+            worth[s[:3]] = max(worth[s[:3]], s[3])
+        chosen = best_spans(spans)
+        assert all(a[2] <= b[0] or b[2] <= a[0] for a, b in combinations(chosen, 2))
+        assert sum(worth[s] for s in chosen) == max(sum(s[3] for s in c) for c in apart)
+
+
 def test_archives_round_trip_in_small_ranges(spark):
     rows = [(i, f"http://x.org/é {i}", f"<p>{'text ' * (i % 7)}</p>" if i % 5 else None) for i in range(60)]
     rows += [(100, None, "\x1f\x8b\x08 WARC/1.1 " * 50), (101, "http://x.org", "long " * 400_000)]
