@@ -10,8 +10,11 @@ streams alike.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructType
 
 from queuelens.functions.columns import length_or_zero
 from queuelens.functions.features import json_int_field
@@ -230,22 +233,25 @@ def reply_reconciliation(requests: DataFrame, replies: DataFrame, models: DataFr
     )
 
 
-def schema_is_struct(c: str = "feature_schema"):
-    """True when the text is valid JSON describing a Spark struct schema."""
-    v = F.call_function("try_parse_json", F.col(c))
-    kind = F.call_function("try_variant_get", v, F.lit("$.type"), F.lit("string"))
-    fields_type = F.call_function("schema_of_variant", F.call_function("variant_get", v, F.lit("$.fields")))
-    return F.coalesce(
-        (kind == F.lit("struct")) & F.startswith(fields_type, F.lit("ARRAY")),
-        F.lit(False),
-    )
+@F.udf(returnType=BooleanType())
+def schema_is_struct(text):
+    """True when the text is the JSON of a Spark struct schema whose every field, nested ones too, has a known type.
+
+    For registries, which have one row per model.
+    """
+    try:
+        described = json.loads(text)
+        return described["type"] == "struct" and StructType.fromJson(described) is not None
+    except Exception:
+        # Whatever Spark cannot build a schema from is not one.
+        return False
 
 
 def model_registry_violations(requests: DataFrame, models: DataFrame) -> DataFrame:
     """Requests sent to unknown models, models with a bad schema, or models not live at submit time."""
     reg = (
         models.select(
-            "model_id", "deployed_at", "retired_at", schema_is_struct().alias("good_schema"), F.lit(True).alias("known")
+            "model_id", "deployed_at", "retired_at", schema_is_struct("feature_schema").alias("good_schema"), F.lit(True).alias("known")
         )
     )
     rows = distinct_requests(requests.select("request_id", "model_id", "submitted_at")).join(reg, "model_id", "left")

@@ -24,7 +24,7 @@ TRIGGER_UNITS_MS = {
     "hour": 3_600_000,
     "day": 86_400_000,
 }
-_TRIGGER_TEXT = r"^([0-9]+) +(millisecond|second|minute|hour|day)s?$"
+_TRIGGER_TEXT = r"^\s*([0-9]+) +(millisecond|second|minute|hour|day)s?\s*\z"
 
 
 def serving_runs(runs: DataFrame) -> DataFrame:
@@ -33,8 +33,8 @@ def serving_runs(runs: DataFrame) -> DataFrame:
 
 
 def trigger_interval_ms(c: str = "trigger_interval"):
-    """Milliseconds of an interval such as ``10 seconds`` (case and outer spaces ignored); null if invalid."""
-    text = F.lower(F.trim(F.col(c)))
+    """Milliseconds of an interval such as ``10 seconds`` (case and outer white space ignored); null if invalid."""
+    text = F.lower(c)
     n = F.regexp_extract(text, _TRIGGER_TEXT, 1).try_cast("long")
     unit = F.regexp_extract(text, _TRIGGER_TEXT, 2)
     unit_ms = F.create_map(*[x for k, v in TRIGGER_UNITS_MS.items() for x in (F.lit(k), F.lit(v))])[unit]

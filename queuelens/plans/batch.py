@@ -18,9 +18,11 @@ from queuelens.functions.sizing import scratch_path
 from queuelens.operators import (
     admission,
     checks,
+    forecast,
     incidents,
     metrics,
     models,
+    planning,
     replies as reply_ops,
     reports,
     resolution,
@@ -29,6 +31,7 @@ from queuelens.operators import (
     scoring,
 )
 from queuelens.sources import read_requests, read_table, table_path, write_replies, write_table
+from queuelens.sources.archive import archive_logs as file_logs
 from queuelens.sources.schemas import REPLIES
 
 # Cut-off used by the point-in-time reports.
@@ -43,6 +46,10 @@ QUALITY_MODEL_IDS = (201, 202)
 # Registered name of the quality model; requests from this time on test a retrained one.
 QUALITY_MODEL_NAME = "quality-linear"
 RETRAIN_CUT = "2026-05-04 11:00:00"
+# Requests from this time on have their timeouts forecast from earlier ones.
+FORECAST_CUT = "2026-05-04 11:00:00"
+# When the row of each log happened.
+EVENT_TIMES = {"requests": "submitted_at", "replies": "replied_at", "feedback": "labeled_at"}
 
 
 def _logs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -446,6 +453,42 @@ def meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.meter_readings(req, rep)
 
 
+# --- planning -------------------------------------------------------------------------
+
+
+def advise_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timeout that each model's callers should use, and what would fail with it."""
+    return planning.advise_timeouts(*_logs(spark, data_dir, "models", "requests", "replies"))
+
+
+def reusable_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per model whose text had already been scored."""
+    return planning.reusable_scores(*_logs(spark, data_dir, "requests", "replies"))
+
+
+def compare_launch_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Service time under each combination of launch settings."""
+    return planning.compare_launch_settings(*_logs(spark, data_dir, "runs", "requests", "replies"))
+
+
+def predict_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of a timeout for each later request, by a saved model of earlier ones."""
+    req, rep = _logs(spark, data_dir, "requests", "replies")
+    fitted = forecast.fit_timeout_forecast(req, rep, FORECAST_CUT)
+    model = models.save_and_reload(fitted, scratch_path(spark, "timeout-forecast"))
+    return forecast.forecast_timeouts(model, req, FORECAST_CUT)
+
+
+def archive_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File the logs by hour in a new archive and return the list of what each hour holds."""
+    return archive_logs_to(spark, data_dir, scratch_path(spark, "archive"))
+
+
+def archive_logs_to(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Add the logs' rows to the archive in ``folder``, whose earlier rows stay; return its list of hours."""
+    return file_logs({name: (read_table(spark, data_dir, name), at) for name, at in EVENT_TIMES.items()}, folder)
+
+
 # --- checks ---------------------------------------------------------------------------
 
 

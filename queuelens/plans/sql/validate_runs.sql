@@ -1,5 +1,5 @@
 WITH t AS (
-    SELECT *, lower(trim(trigger_interval)) AS tx FROM runs
+    SELECT *, regexp_replace(lower(trigger_interval), '^\s+|\s+$', '', 'g') AS tx FROM runs
 ),
 p AS (
     SELECT *, regexp_matches(tx, '^([0-9]+) +(millisecond|second|minute|hour|day)s?$') AS ok,
