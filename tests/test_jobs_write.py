@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from queuelens.operators import resolution
 from queuelens.plans import batch
-from queuelens.plans.incremental import upsert_outcomes_by_hour
+from queuelens.plans.incremental import read_outcomes, upsert_outcomes_by_hour
 from queuelens.sources import read_log_stream, write_replies
 from queuelens.sources.schemas import REPLIES
 
@@ -51,11 +51,39 @@ def test_upsert_by_hour_ends_equal_to_batch_and_reruns_add_nothing(spark, tmp_di
     assert spark.read.json(job + "/batches").count() == batches
     assert _sorted(again) == _sorted(expected)
     # After the first hour only, the late request is unseen and "a" has its later reply.
-    v1 = {r["request_id"]: r for r in spark.read.parquet(job + "/outcomes/v1").collect()}
+    v1 = {r["request_id"]: r for r in read_outcomes(spark, job, at(hour), version=1).collect()}
     assert "late" not in v1 and "c" not in v1
     assert v1["a"]["result"] == 10.0
 
 
+def test_upsert_rewrites_only_the_submit_hours_of_new_rows(spark, tmp_dir):
+    hour = 3_600_000
+    reqs = [request("a", 0), request("b", hour, 40), request("c", 2 * hour), request("d", 5 * hour)]
+    reps = [
+        reply("a", 0, 5),
+        # Comes five hours late, and changes "b" from timed out to completed.
+        (*reply("b", hour, hour + 20)[:7], at(5 * hour + 9)),
+        # Echoes another hour than its request was submitted in.
+        (*reply("c", 0, 2 * hour + 9)[:7], at(5 * hour + 9)),
+        # Comes an hour before the row of its request.
+        reply("d", 5 * hour, 4 * hour + 9),
+    ]
+    _write_logs(spark, tmp_dir + "/logs", reqs, reps)
+    job = tmp_dir + "/job"
+    final = upsert_outcomes_by_hour(spark, tmp_dir + "/logs", job)
+    assert _sorted(final) == _sorted(resolution.request_outcomes(requests_df(spark, reqs), replies_df(spark, reps)))
+    first = int(at(0).timestamp()) // 3600
+    batches = spark.read.json(job + "/batches").orderBy("version").collect()
+    written = [sorted(h - first for h in b.submit_hours) for b in batches]
+    assert written == [[0], [1], [2], [5], [0, 1, 5]]
+    for b in batches:
+        folders = os.listdir(f"{job}/state/{b.folder}")
+        assert {f for f in folders if "=" in f} == {f"submit_hour={h}" for h in b.submit_hours}
+    status = [{r.request_id: r.status for r in read_outcomes(spark, job, at(v * hour), version=v).collect()} for v in (3, 5)]
+    assert status[0] == {"a": "completed", "b": "timed_out", "c": "pending"}
+    assert status[1] == {"a": "completed", "b": "completed", "c": "completed", "d": "completed"}
+
+
 def test_stream_delivery_is_exactly_once_across_restarts(spark, tmp_dir):
     rows = [reply(f"r{i}", 0, i) for i in range(12)] + [reply("r0", 0, 0)]
     src = tmp_dir + "/src"
