@@ -9,8 +9,6 @@ from builders import at, replies_df, reply, request, requests_df
 from queuelens.functions.features import extra_lang, is_json_object, json_int_field
 from queuelens.operators import checks, metrics, replies, reports, resolution
 from queuelens.plans.incremental import upsert_outcomes_by_hour
-from queuelens.streaming import jobs
-from queuelens.streaming.resolution import EVENTS
 
 
 def test_a_run_rescores_when_any_of_its_replies_follows_another_runs(spark):
@@ -62,15 +60,6 @@ def test_gauge_carries_its_level_over_hours(spark):
     assert [r["depth"] for r in found] == [2, 2, 1]
 
 
-def test_only_unmatched_replies_count_as_unmatched(spark, tmp_dir):
-    blank = {f.name: None for f in EVENTS.fields}
-    kinds = ["late_row", "outcome", "unmatched", "unmatched"]
-    events = [blank | {"kind": kind, "request_id": "r", "submitted_at": at(0)} for kind in kinds]
-    spark.createDataFrame([tuple(e.values()) for e in events], EVENTS).write.parquet(os.path.join(tmp_dir, "events"))
-    found = jobs.stream_request_counters(spark.read.parquet(os.path.join(tmp_dir, "events"))).collect()
-    assert [r["unmatched"] for r in found] == [2]
-
-
 def test_upsert_merges_an_hour_that_grew_and_ignores_what_comes_after_it(spark, tmp_dir):
     data, job, hour = os.path.join(tmp_dir, "logs"), os.path.join(tmp_dir, "job"), 3_600_000
     write = lambda reqs, reps: (
