@@ -5,7 +5,8 @@ reaches a threshold. Candidates come from several independent trees. A tree send
 document down a path chosen by its own minwise tokens: a node holds the documents that
 agree on the first tokens of the path. Nodes with few documents are compared exhaustively;
 larger ones branch again on two more tokens, in as many trees as a pair at the threshold
-needs to meet at that depth. All links are confirmed on full sets.
+needs to meet at that depth. Nodes that no branching splits are first tied together in blocks,
+then everything in them that is still apart is compared. All links are confirmed on full sets.
 
 Documents with equal sets form a class beforehand, and only one of each class is searched
 for, so a group of copies costs no more than one document however large it is.
@@ -217,16 +218,28 @@ def branch(length: int, before: int, trees: int):
     return run
 
 
-def alike_groups(classes: DataFrame, similarity: float, least: int) -> DataFrame:
-    """Groups of documents that seem alike, from all trees: columns ``alike`` and ``id``.
+def compared(nodes: DataFrame, tokens: DataFrame, least: int) -> DataFrame:
+    """Groups of documents that seem alike within (node, id) rows: columns ``alike`` and ``id``."""
+    return (
+        nodes.join(tokens, "id")
+        .select("node", "id", "tokens")
+        .repartition("node")
+        .sortWithinPartitions("node")
+        .mapInArrow(compare_nodes(least), "alike binary, id bigint")
+        .distinct()
+    )
 
-    ``classes`` holds ``id`` and ``tokens``. Every level counts the documents of each node.
+
+def alike_groups(tokens: DataFrame, similarity: float, least: int) -> tuple[DataFrame, DataFrame]:
+    """Groups of documents that seem alike, from all trees, and the nodes that stay crowded.
+
+    ``tokens`` holds ``id`` and ``tokens``. Every level counts the documents of each node.
     A document alone in its node is done there, and a small node is compared as a whole. The
     documents of a large node branch again, and also enter the trees that the next level adds.
     Nodes still large at the last level hold near copies above all. They are compared in
-    blocks that all hold the node's first document, which ties them together in linear time.
+    blocks that all hold the node's first document, which ties most of them together in linear
+    time; :func:`untied_pairs` is for the rest.
     """
-    tokens = classes.select("id", "tokens")
     rows = tokens.withColumn("trees", F.array().cast("array<int>"))
     nodes, before = [], 0
     for length in PATHS:
@@ -244,15 +257,30 @@ def alike_groups(classes: DataFrame, similarity: float, least: int) -> DataFrame
     heads = large.where("id = head").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
     nodes.append(large.select(F.xxhash64("node", F.pmod(F.xxhash64("id"), blocks)).alias("node"), "id"))
     nodes.append(heads.select(F.xxhash64("node", "block").alias("node"), "id"))
-    return (
-        reduce(DataFrame.union, nodes)
-        .join(tokens, "id")
-        .select("node", "id", "tokens")
-        .repartition("node")
-        .sortWithinPartitions("node")
-        .mapInArrow(compare_nodes(least), "alike binary, id bigint")
-        .distinct()
+    return compared(reduce(DataFrame.union, nodes), tokens, least), large.select("node", "id")
+
+
+def untied_pairs(crowds: DataFrame, components: DataFrame) -> DataFrame:
+    """Small nodes in which all documents of a crowded node meet that are not connected yet.
+
+    ``crowds`` has (node, id) rows. The largest component of a node needs no comparison within
+    itself, so blocks of the other documents are paired with blocks of all documents. That is
+    linear where a crowd holds together, as near copies do.
+    """
+    members = crowds.join(components, "id", "left").select("node", "id", F.coalesce("component", "id").alias("part"))
+    parts = members.groupBy("node", "part").agg(F.count("*").alias("docs"))
+    split = parts.groupBy("node").agg(
+        F.max_by("part", F.struct("docs", "part")).alias("largest"),
+        F.ceil(F.sum("docs") * 2 / NODE_DOCS).alias("blocks"),
+        F.ceil((F.sum("docs") - F.max("docs")) * 2 / NODE_DOCS).alias("others"),
     )
+    rows = members.join(split.where("others > 0"), "node")
+    block = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    other = F.pmod(F.xxhash64("id"), F.col("others"))
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
+    first = rows.select("node", "id", block.alias("block"), every("others").alias("other"))
+    second = rows.where("part <> largest").select("node", "id", every("blocks").alias("block"), other.alias("other"))
+    return first.union(second).select(F.xxhash64("node", "block", "other").alias("node"), "id")
 
 
 def near_duplicates(
@@ -279,16 +307,25 @@ def near_duplicates(
     )
     # Five standard deviations below the expected share of equal tokens.
     least = int(TOKENS * similarity - 5 * (TOKENS * similarity * (1 - similarity)) ** 0.5)
-    alike = written(alike_groups(classes, similarity, least), "alike")
-    sets = thinned(texts, alike, "id").mapInArrow(set_batches, "id bigint, members binary")
-    links = (
-        alike.join(sets, "id")
-        .select("alike", "id", "members")
-        .repartition("alike")
-        .sortWithinPartitions("alike")
-        .mapInArrow(confirm_links(similarity, least), "a bigint, b bigint")
-    )
-    components = connected_components(links)
+    tokens = classes.select("id", "tokens")
+
+    def confirmed(alike: DataFrame) -> DataFrame:
+        sets = thinned(texts, alike, "id").mapInArrow(set_batches, "id bigint, members binary")
+        return (
+            alike.join(sets, "id")
+            .select("alike", "id", "members")
+            .repartition("alike")
+            .sortWithinPartitions("alike")
+            .mapInArrow(confirm_links(similarity, least), "a bigint, b bigint")
+        )
+
+    alike, crowds = alike_groups(tokens, similarity, least)
+    components = connected_components(confirmed(written(alike, "alike")))
+    untied = written(untied_pairs(crowds, components), "untied")
+    if not untied.isEmpty():
+        more = confirmed(written(compared(untied, tokens, least), "alike"))
+        known = components.select(F.col("id").alias("a"), F.col("component").alias("b"))
+        components = connected_components(known.union(more))
     named = written(
         classes.join(components, "id", "left")
         .where("last > id or component is not null")

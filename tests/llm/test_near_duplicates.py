@@ -99,3 +99,13 @@ def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)] + [(5, 5)]
     found = {r["id"]: r["component"] for r in connected_components(spark.createDataFrame(links, "x bigint, y bigint")).collect()}
     assert found == {**{i: 0 for i in range(1, 21)}, **{i: 100 for i in range(101, 140)}}
+
+
+def test_pairs_in_crowded_nodes_are_found(spark, monkeypatch):
+    """Sixty texts made up for the test share most words; each has one near copy among them."""
+    for name, value in (("NODE_DOCS", 4), ("PATHS", (1,)), ("TREES", 3)):
+        monkeypatch.setattr(search, name, value)
+    shared = " ".join(f"common{i}" for i in range(154))
+    rows = [(i, " ".join([shared, *(f"own{i // 2}x{k}" for k in range(14)), f"last{i}"])) for i in range(60)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - i % 2 for i, _ in rows}
