@@ -45,14 +45,19 @@ def _windows(rows: DataFrame) -> DataFrame:
     return placed.withColumn("seed", F.explode(F.array(*seeds))).where("seed is not null")
 
 
+def _around(at: Column) -> Column:
+    """Where the words that a hit at ``at`` can be compared with begin."""
+    return F.greatest(F.lit(0), at - OVERLAP_WORDS)
+
+
 def _agreeing_words() -> Column:
     """Most words that agree in a stretch around the hit, both texts read at the same offset."""
     width = F.least(F.lit(OVERLAP_WORDS), F.size("item_words"))
-    shift = F.col("at") - F.col("item_at")
+    shift = F.col("at") - F.col("item_at") - _around(F.col("at"))
     same = F.transform(
         F.sequence(F.lit(0), F.size("item_words") - 1),
         lambda i: F.coalesce(
-            (F.get("item_words", i) == F.when(i + shift >= 0, F.get("words", i + shift))).cast("int"), F.lit(0)
+            (F.get("item_words", i) == F.when(i + shift >= 0, F.get("near", i + shift))).cast("int"), F.lit(0)
         ),
     )
     first = F.greatest(F.lit(0), F.col("item_at") + min(map(len, MASKS)) - width)
@@ -92,13 +97,16 @@ def find_leaks(
     n_words = items.agg(F.sum(F.size("words"))).first()[0] or 0
     blocks = -(-n_words * len(MASKS) * WINDOW_BYTES // BROADCAST_BYTES) or 1
     texts = docs.select(F.col(id_col).alias("doc"), words_of(text_col).alias("words"))
+    # Spark holds all hits of a text at once, so each takes only the words around it along.
+    near = F.slice("words", _around(F.col("at")) + 1, F.lit(2 * OVERLAP_WORDS)).alias("near")
+    windows = _windows(texts).select("doc", "at", "seed", near)
     found = []
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item", "words"), F.lit(blocks)) == block)
         part = part.select(F.xxhash64("item", "words").alias("text_key"), "item", "words")
         seeds = _windows(part).select("seed", "text_key", F.col("at").alias("item_at"))
         whole = part.select("text_key", "item", F.col("words").alias("item_words"))
-        hits = _windows(texts).join(F.broadcast(seeds), "seed").join(F.broadcast(whole), "text_key")
+        hits = windows.join(F.broadcast(seeds), "seed").join(F.broadcast(whole), "text_key")
         found.append(
             hits.withColumn("n_agreeing", _agreeing_words())
             .withColumn("n_compared", F.least(F.lit(OVERLAP_WORDS), F.size("item_words")))

@@ -56,6 +56,13 @@ def test_leaks_with_every_fourth_or_fifth_word_replaced(spark):
     assert {(r["doc_id"], r["first_word"]) for r in found.collect()} == {(4, 0), (5, 0)}
 
 
+def test_a_long_text_full_of_leaks_fits_in_memory(spark):
+    # One text made up for the test: 38,000 words in which the item comes 2,000 times.
+    docs = spark.createDataFrame([(1, f"{ITEM} " * 2_000), (2, None)], "doc_id bigint, text string")
+    found = find_leaks(docs, spark.createDataFrame([(10, ITEM)], "item_id bigint, text string")).collect()
+    assert [tuple(r) for r in found] == [(1, 10, 0, 16, 16)]
+
+
 def test_every_stretch_that_counts_as_a_leak_holds_a_mask():
     for n in range(LEAST_WORDS, OVERLAP_WORDS + 1):
         for replaced in combinations(range(n), int(n * (1 - OVERLAP_SHARE))):
