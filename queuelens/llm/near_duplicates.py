@@ -4,9 +4,10 @@ Two documents are linked when the Jaccard similarity of their sets of five-word
 reaches a threshold. Candidates come from several independent trees. A tree sends each
 document down a path chosen by its own minwise tokens: a node holds the documents that
 agree on the first tokens of the path. Nodes with few documents are compared exhaustively;
-larger ones branch again on two more tokens, in as many trees as a pair at the threshold
-needs to meet at that depth. Nodes that no branching splits are first tied together in blocks,
-then everything in them that is still apart is compared. All links are confirmed on full sets.
+larger ones are first tied together in blocks, which is enough for a crowd of near copies. Where
+much is still apart, they branch again on two more tokens, in as many trees as a pair at the
+threshold needs to meet at that depth; else what is apart is compared with the whole node. No
+pair in a node is left out. All links are confirmed on full sets.
 
 Documents with equal sets form a class beforehand, and only one of each class is searched
 for, so a group of copies costs no more than one document however large it is.
@@ -14,7 +15,7 @@ for, so a group of copies costs no more than one document however large it is.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from hashlib import blake2b
 from math import comb
@@ -230,57 +231,96 @@ def compared(nodes: DataFrame, tokens: DataFrame, least: int) -> DataFrame:
     )
 
 
-def alike_groups(tokens: DataFrame, similarity: float, least: int) -> tuple[DataFrame, DataFrame]:
-    """Groups of documents that seem alike, from all trees, and the nodes that stay crowded.
+def tied_blocks(crowds: DataFrame) -> DataFrame:
+    """Blocks of crowded nodes that all hold their node's first document: columns ``node`` and ``id``.
 
-    ``tokens`` holds ``id`` and ``tokens``. Every level counts the documents of each node.
-    A document alone in its node is done there, and a small node is compared as a whole. The
-    documents of a large node branch again, and also enter the trees that the next level adds.
-    Nodes still large at the last level hold near copies above all. They are compared in
-    blocks that all hold the node's first document, which ties most of them together in linear
-    time; :func:`untied_pairs` is for the rest.
+    Near copies, which crowd a node above all, are so tied together in linear time.
+    """
+    blocks = F.ceil(F.col("docs") / NODE_DOCS)
+    heads = crowds.where("id = head").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    block = F.pmod(F.xxhash64("id"), blocks)
+    return crowds.select(F.xxhash64("node", block).alias("node"), "id").union(
+        heads.select(F.xxhash64("node", "block").alias("node"), "id")
+    )
+
+
+def with_parts(crowds: DataFrame, components: DataFrame) -> DataFrame:
+    """Documents of the crowded nodes that are not connected as a whole.
+
+    Appends ``part`` (a document's component), ``largest`` (that of most documents in the node)
+    and ``others``, the number of documents outside it.
+    """
+    members = crowds.join(components, "id", "left").select(
+        "node", "tree", "id", "docs", F.coalesce("component", "id").alias("part")
+    )
+    parts = members.groupBy("node", "part").agg(F.count("*").alias("size"))
+    split = parts.groupBy("node").agg(
+        F.max_by("part", F.struct("size", "part")).alias("largest"), (F.sum("size") - F.max("size")).alias("others")
+    )
+    return members.join(split.where("others > 0"), "node")
+
+
+def untied_pairs(members: DataFrame) -> DataFrame:
+    """Small nodes in which all documents of a crowded node meet that are not connected yet.
+
+    ``members`` comes from :func:`with_parts`. The largest component of a node needs no
+    comparison within itself, so blocks of the other documents are paired with blocks of all
+    documents. That is linear where few documents are outside it.
+    """
+    rows = members.withColumns(
+        {"blocks": F.ceil(F.col("docs") * 2 / NODE_DOCS), "rest": F.ceil(F.col("others") * 2 / NODE_DOCS)}
+    )
+    block = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    other = F.pmod(F.xxhash64("id"), F.col("rest"))
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
+    first = rows.select("node", "id", block.alias("block"), every("rest").alias("other"))
+    second = rows.where("part <> largest").select("node", "id", every("blocks").alias("block"), other.alias("other"))
+    return first.union(second).select(F.xxhash64("node", "block", "other").alias("node"), "id")
+
+
+def linked_components(tokens: DataFrame, similarity: float, links: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Connected components of the documents that meet in a node of any tree and are linked.
+
+    ``tokens`` holds ``id`` and ``tokens``; ``links`` finds the links within (node, id) rows.
+
+    Every level counts the documents of each node. A document alone in its node is done there,
+    and a small node is compared as a whole. The large nodes of the first level are tied together
+    before anything else. If few documents of a large node are then apart from the rest, they are
+    compared with all of it. Otherwise its documents branch again, and also enter the trees that
+    the next level adds. What is still apart in a node after the last level is compared, however
+    much it is.
     """
     rows = tokens.withColumn("trees", F.array().cast("array<int>"))
-    nodes, before = [], 0
+    before, components, waiting = 0, None, []
     for length in PATHS:
         trees = trees_needed(length, similarity)
         keyed = rows.mapInArrow(branch(length, before, trees), "id bigint, tree int, node bigint")
         crowded = keyed.groupBy("node").agg(F.count("*").alias("docs"), F.min("id").alias("head")).where("docs > 1")
         level = written(keyed.join(crowded, "node"), "nodes")
-        nodes.append(level.where(F.col("docs") <= NODE_DOCS).select("node", "id"))
+        waiting.append(level.where(F.col("docs") <= NODE_DOCS).select("node", "id"))
         large = level.where(F.col("docs") > NODE_DOCS)
         if large.isEmpty():
             break
+        last = length == PATHS[-1]
+        if components is None or last:
+            components = _connected(components, links(reduce(DataFrame.union, [*waiting, tied_blocks(large)])))
+            waiting = []
+        members = written(with_parts(large, components), "members")
+        mixed = members.where(F.lit(not last) & (F.col("others") > NODE_DOCS))
+        waiting.append(untied_pairs(members.where(F.lit(last) | (F.col("others") <= NODE_DOCS))))
+        if mixed.isEmpty():
+            break
         before = trees
-        rows = tokens.join(large.groupBy("id").agg(F.collect_list("tree").alias("trees")), "id")
-    blocks = F.ceil(F.col("docs") / NODE_DOCS)
-    heads = large.where("id = head").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    nodes.append(large.select(F.xxhash64("node", F.pmod(F.xxhash64("id"), blocks)).alias("node"), "id"))
-    nodes.append(heads.select(F.xxhash64("node", "block").alias("node"), "id"))
-    return compared(reduce(DataFrame.union, nodes), tokens, least), large.select("node", "id")
+        rows = tokens.join(mixed.groupBy("id").agg(F.collect_list("tree").alias("trees")), "id")
+    rest = written(reduce(DataFrame.union, waiting), "nodes")
+    return components if components is not None and rest.isEmpty() else _connected(components, links(rest))
 
 
-def untied_pairs(crowds: DataFrame, components: DataFrame) -> DataFrame:
-    """Small nodes in which all documents of a crowded node meet that are not connected yet.
-
-    ``crowds`` has (node, id) rows. The largest component of a node needs no comparison within
-    itself, so blocks of the other documents are paired with blocks of all documents. That is
-    linear where a crowd holds together, as near copies do.
-    """
-    members = crowds.join(components, "id", "left").select("node", "id", F.coalesce("component", "id").alias("part"))
-    parts = members.groupBy("node", "part").agg(F.count("*").alias("docs"))
-    split = parts.groupBy("node").agg(
-        F.max_by("part", F.struct("docs", "part")).alias("largest"),
-        F.ceil(F.sum("docs") * 2 / NODE_DOCS).alias("blocks"),
-        F.ceil((F.sum("docs") - F.max("docs")) * 2 / NODE_DOCS).alias("others"),
-    )
-    rows = members.join(split.where("others > 0"), "node")
-    block = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    other = F.pmod(F.xxhash64("id"), F.col("others"))
-    every = lambda count: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
-    first = rows.select("node", "id", block.alias("block"), every("others").alias("other"))
-    second = rows.where("part <> largest").select("node", "id", every("blocks").alias("block"), other.alias("other"))
-    return first.union(second).select(F.xxhash64("node", "block", "other").alias("node"), "id")
+def _connected(components: DataFrame | None, links: DataFrame) -> DataFrame:
+    """Components after more links."""
+    if components is not None:
+        links = components.select(F.col("id").alias("a"), F.col("component").alias("b")).union(links)
+    return connected_components(links)
 
 
 def near_duplicates(
@@ -309,7 +349,8 @@ def near_duplicates(
     least = int(TOKENS * similarity - 5 * (TOKENS * similarity * (1 - similarity)) ** 0.5)
     tokens = classes.select("id", "tokens")
 
-    def confirmed(alike: DataFrame) -> DataFrame:
+    def links(nodes: DataFrame) -> DataFrame:
+        alike = written(compared(nodes, tokens, least), "alike")
         sets = thinned(texts, alike, "id").mapInArrow(set_batches, "id bigint, members binary")
         return (
             alike.join(sets, "id")
@@ -319,13 +360,7 @@ def near_duplicates(
             .mapInArrow(confirm_links(similarity, least), "a bigint, b bigint")
         )
 
-    alike, crowds = alike_groups(tokens, similarity, least)
-    components = connected_components(confirmed(written(alike, "alike")))
-    untied = written(untied_pairs(crowds, components), "untied")
-    if not untied.isEmpty():
-        more = confirmed(written(compared(untied, tokens, least), "alike"))
-        known = components.select(F.col("id").alias("a"), F.col("component").alias("b"))
-        components = connected_components(known.union(more))
+    components = linked_components(tokens, similarity, links)
     named = written(
         classes.join(components, "id", "left")
         .where("last > id or component is not null")

@@ -109,3 +109,15 @@ def test_pairs_in_crowded_nodes_are_found(spark, monkeypatch):
     rows = [(i, " ".join([shared, *(f"own{i // 2}x{k}" for k in range(14)), f"last{i}"])) for i in range(60)]
     found = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - i % 2 for i, _ in rows}
+
+
+def test_a_crowd_of_near_copies_does_not_branch_again(spark, monkeypatch):
+    """Forty texts made up for the test, each with one word of its own."""
+    monkeypatch.setattr(search, "NODE_DOCS", 8)
+    lengths = []
+    branch = search.branch
+    monkeypatch.setattr(search, "branch", lambda length, *rest: lengths.append(length) or branch(length, *rest))
+    rows = [(i, " ".join([*(f"common{k}" for k in range(300)), f"own{i}"])) for i in range(40)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r["component_id"] for r in found} == {0}
+    assert lengths == [search.PATHS[0]]
