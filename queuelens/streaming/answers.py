@@ -1,14 +1,13 @@
 """Live answers: what callers get, as soon as the logs can show it, and corrected if late rows change it.
 
-Both logs are read as streams and grouped by ``request_id``. Every id has a small keyed state:
-its request, the replies that were the first one when they were logged, and the answer given
-last. Timers on log time wake an id when there is something to say: when a row of it has been
-passed by both logs, and when its deadline has been over for a grace period in which on-time
-replies still reach the log. Answers therefore do not depend on how rows fall into
-micro-batches.
-
-An id's state goes when it has been silent for ``keep_seconds``. A million replies to one id
-leave only those that were its first reply at some time.
+Both logs are read as streams, and their rows are kept in buckets of ids
+(:mod:`queuelens.streaming.buckets`). Timers on log time wake a bucket when there is something to
+say: when a row of it has been passed by both logs, and when a deadline has been over for a grace
+period in which on-time replies still reach the log. The answers of an id follow from its rows
+alone, so they do not depend on how rows fall into micro-batches.
+
+An id's rows go some time after it has been silent for ``keep_seconds``. A million replies to one
+id leave only those that were its first reply at some time.
 """
 
 from __future__ import annotations
@@ -16,12 +15,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Row
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor
 
 from queuelens.functions.columns import MICROS_PER_SECOND
 from queuelens.operators.resolution import COMPLETED, REJECTED, TIMED_OUT
+from queuelens.streaming.buckets import DEFAULT_BUCKETS, BucketProcessor, by_bucket, id_numbers, starts
 
 # On-time replies can take this long from delivery to the log.
 GRACE_SECONDS = 60
@@ -29,12 +31,27 @@ KEEP_SECONDS = 24 * 3_600
 # Rows this far behind the newest one of their log are still taken in order.
 DEFAULT_DELAY = "1 minute"
 
-STATE = (
-    "request struct<seen:bigint,submitted:bigint,timeout_ms:int,rejected:boolean>,"
-    "firsts array<struct<seen:bigint,replied:bigint,null_result:boolean,result:double>>,"
-    "answer struct<status:string,result:double,resolved:bigint>, revision int, upto bigint"
+# A bucket with more tables than this has them joined into one.
+MOST_TABLES = 16
+
+ROWS = pa.schema(
+    [
+        ("request_id", pa.string()),
+        ("is_reply", pa.bool_()),
+        ("seen_us", pa.int64()),
+        ("due_us", pa.int64()),
+        ("submitted_us", pa.int64()),
+        ("timeout_ms", pa.int32()),
+        ("rejected", pa.bool_()),
+        ("replied_us", pa.int64()),
+        ("null_result", pa.bool_()),
+        ("result", pa.float64()),
+    ]
 )
-ANSWERS = "request_id string, revision int, known_us bigint, status string, result double, resolved_us bigint"
+ANSWERS = (
+    "request_id string, revision int, known_us bigint, status string, null_result boolean, result double, resolved_us bigint"
+)
+ANSWER_COLUMNS = [column.split()[0] for column in ANSWERS.split(", ")]
 
 
 @dataclass
@@ -101,56 +118,67 @@ class Call:
         self.upto = max(self.upto, upto)
 
 
-class AnswerCalls(StatefulProcessor):
-    """Keeps one :class:`Call` for every id and gives its answers when the watermark has passed them."""
+class AnswerCalls(BucketProcessor):
+    """Gives the answers of a bucket's ids that became known since the last look."""
+
+    schema = ROWS
 
     def __init__(self, grace_seconds: int, keep_seconds: int) -> None:
         self.grace = grace_seconds * MICROS_PER_SECOND
         self.keep = keep_seconds * MICROS_PER_SECOND
 
-    def init(self, handle) -> None:
-        self.handle = handle
-        self.state = handle.getValueState("call", STATE)
-
-    def load(self) -> Call:
-        stored = self.state.get()
-        if stored is None:
-            return Call()
-        request, firsts, answer, revision, upto = stored
-        return Call(request and tuple(request), [tuple(first) for first in firsts], answer and tuple(answer), revision, upto)
-
-    def wake(self, time: int) -> None:
-        self.handle.registerTimer(-(-time // 1_000))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        call = self.load()
-        before = set(call.moments(self.grace))
-        for row in rows:
-            if row.replied_us is None:
-                call.see_request(row.seen_us, row.submitted_us, row.timeout_ms, row.rejected)
+    def first_moment(self, table: pa.Table) -> int:
+        return int(table["seen_us"].to_numpy().min())
+
+    def shrink(self, table: pa.Table) -> pa.Table:
+        """Without copies of requests, and only with replies that were the first of their id when they were logged."""
+        ids, seen, is_reply = id_numbers(table), table["seen_us"].to_numpy(), table["is_reply"].to_numpy()
+        ranked = [table[name].to_numpy() for name in ("result", "null_result", "replied_us")]
+        order = np.lexsort(ranked)
+        rank = np.empty(len(order), dtype="int64")
+        rank[order] = np.cumsum(starts(*(key[order] for key in ranked)))
+        order = np.lexsort((rank, seen, is_reply, ids))
+        ids, is_reply = ids[order], is_reply[order]
+        least = pd.Series(rank[order]).groupby(ids * 2 + is_reply).cummin().to_numpy()
+        new_id = starts(ids, is_reply)
+        return table.take(order[new_id | (is_reply & starts(least))])
+
+    def look(self, tables: list[pa.Table], upto: int, passed: int) -> tuple[pd.DataFrame, pa.Table | None, int | None]:
+        table = pa.concat_tables(tables)
+        ids, seen, due = id_numbers(table), table["seen_us"].to_numpy(), table["due_us"].to_numpy() + self.grace
+        moved = np.zeros(ids.max() + 1, dtype=bool)
+        for times in (seen, due):
+            moved[ids[(times > upto) & (times <= passed)]] = True
+        rows = np.flatnonzero(moved[ids])
+        rows = rows[np.argsort(ids[rows], kind="stable")]
+        found = pd.DataFrame(self.answers(table.take(rows), ids[rows], upto, passed), columns=ANSWER_COLUMNS)
+
+        later = np.concatenate([times[times > passed] for times in (seen, due)])
+        silent = np.ones(len(moved), dtype=bool)
+        silent[ids[(seen + self.keep > passed) | (due > passed)]] = False
+        kept = None
+        if silent.all():
+            return found, table.slice(0, 0), None
+        if len(tables) > MOST_TABLES:
+            kept = self.shrink(table.filter(pa.array(~silent[ids])))
+        return found, kept, int(later.min() if len(later) else seen.max() + self.keep)
+
+    def answers(self, table: pa.Table, ids: np.ndarray, upto: int, passed: int) -> Iterator[tuple]:
+        columns = [table[name].to_pylist() for name in ROWS.names if name != "due_us"]
+        last, call = None, Call()
+        for number, row in zip([*ids.tolist(), None], [*zip(*columns), None]):
+            if number != last:
+                for revision, time, status, result, resolved in call.changes(passed, self.grace) if last is not None else ():
+                    if time > upto:
+                        yield request_id, revision, time, status, result is None, result or 0.0, resolved
+                last, call = number, Call()
+            if row is None:
+                return
+            request_id, is_reply, seen, submitted, timeout_ms, rejected, replied, null_result, result = row
+            if is_reply:
+                call.see_reply(seen, replied, None if null_result else result)
             else:
-                call.see_reply(row.seen_us, row.replied_us, row.result)
-        self.state.update((call.request, call.firsts, call.answer, call.revision, call.upto))
-        # Later moments get their timer when this one is over.
-        after = call.moments(self.grace)
-        if after and (not before or after[0] < min(before)):
-            self.wake(after[0])
-        return iter(())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        if not self.state.exists():
-            return
-        call = self.load()
-        passed = timerValues.getCurrentWatermarkInMs() * 1_000
-        for revision, time, status, result, resolved in call.changes(passed, self.grace):
-            yield Row(request_id=key[0], revision=revision, known_us=time, status=status, result=result, resolved_us=resolved)
-        last = max(first[0] for first in [*call.firsts, *([call.request] if call.request else [])])
-        after = call.moments(self.grace)
-        if not after and passed >= last + self.keep:
-            self.state.clear()
-            return
-        self.state.update((call.request, call.firsts, call.answer, call.revision, call.upto))
-        self.wake(after[0] if after else last + self.keep)
+                call.see_request(seen, submitted, timeout_ms, rejected)
 
 
 def live_answers(
@@ -159,6 +187,7 @@ def live_answers(
     delay: str = DEFAULT_DELAY,
     grace_seconds: int = GRACE_SECONDS,
     keep_seconds: int = KEEP_SECONDS,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Every answer of two log streams with the log time from which it was known (append mode).
 
@@ -166,26 +195,46 @@ def live_answers(
     the whole logs; a request without one is still pending. ``completed`` and ``rejected`` are
     known as soon as they are logged, ``timed_out`` once the deadline is ``grace_seconds`` ago.
 
-    The state needs Spark's RocksDB state store (see ``write_stream``). Rows more than
+    The state needs Spark's RocksDB state store (see ``write_stream``). ``buckets`` is the number of
+    parts in which ids are held (see :mod:`queuelens.streaming.buckets`). Rows more than
     ``delay`` behind the newest of their log are dropped and counted in the query's progress.
     """
-    seen = F.unix_micros("logged_at").alias("seen_us")
+    submitted, no_number = F.unix_micros("submitted_at"), F.lit(0).cast("bigint")
+    has_deadline = ~F.col("rejected") & (F.col("timeout_ms") != 0)
     request_rows = requests.withWatermark("logged_at", delay).select(
-        "request_id", "logged_at", seen, F.unix_micros("submitted_at").alias("submitted_us"), "timeout_ms", "rejected"
+        "request_id",
+        "logged_at",
+        F.lit(False).alias("is_reply"),
+        F.unix_micros("logged_at").alias("seen_us"),
+        F.when(has_deadline, submitted + F.col("timeout_ms").cast("bigint") * 1_000).otherwise(no_number).alias("due_us"),
+        submitted.alias("submitted_us"),
+        "timeout_ms",
+        "rejected",
+        no_number.alias("replied_us"),
+        F.lit(True).alias("null_result"),
+        F.lit(0.0).alias("result"),
     )
     reply_rows = replies.withWatermark("logged_at", delay).select(
-        "request_id", "logged_at", seen, F.unix_micros("replied_at").alias("replied_us"), "result"
+        "request_id",
+        "logged_at",
+        F.lit(True).alias("is_reply"),
+        F.unix_micros("logged_at").alias("seen_us"),
+        no_number.alias("due_us"),
+        no_number.alias("submitted_us"),
+        F.lit(0).alias("timeout_ms"),
+        F.lit(False).alias("rejected"),
+        F.unix_micros("replied_at").alias("replied_us"),
+        F.col("result").isNull().alias("null_result"),
+        F.coalesce("result", F.lit(0.0)).alias("result"),
     )
-    answers = (
-        request_rows.unionByName(reply_rows, allowMissingColumns=True)
-        .groupBy("request_id")
-        .transformWithState(AnswerCalls(grace_seconds, keep_seconds), ANSWERS, "append", "EventTime")
+    answers = by_bucket(request_rows.unionByName(reply_rows), buckets).transformWithStateInPandas(
+        AnswerCalls(grace_seconds, keep_seconds), ANSWERS, "append", "EventTime"
     )
     return answers.select(
         "request_id",
         "revision",
         F.timestamp_micros("known_us").alias("known_at"),
         "status",
-        "result",
+        F.when(~F.col("null_result"), F.col("result")).alias("result"),
         F.timestamp_micros("resolved_us").alias("resolved_at"),
     )
