@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from queuelens.functions.columns import MICROS_PER_SECOND
 from queuelens.operators.resolution import COMPLETED, REJECTED, TIMED_OUT
-from queuelens.streaming.buckets import DEFAULT_BUCKETS, BucketProcessor, by_bucket, id_numbers, starts
+from queuelens.streaming.buckets import DEFAULT_BUCKETS, BucketProcessor, id_numbers, in_buckets, starts
 
 # On-time replies can take this long from delivery to the log.
 GRACE_SECONDS = 60
@@ -48,10 +48,17 @@ ROWS = pa.schema(
         ("result", pa.float64()),
     ]
 )
-ANSWERS = (
-    "request_id string, revision int, known_us bigint, status string, null_result boolean, result double, resolved_us bigint"
+ANSWERS = pa.schema(
+    [
+        ("request_id", pa.string()),
+        ("revision", pa.int32()),
+        ("known_us", pa.int64()),
+        ("status", pa.string()),
+        ("null_result", pa.bool_()),
+        ("result", pa.float64()),
+        ("resolved_us", pa.int64()),
+    ]
 )
-ANSWER_COLUMNS = [column.split()[0] for column in ANSWERS.split(", ")]
 
 
 @dataclass
@@ -151,7 +158,7 @@ class AnswerCalls(BucketProcessor):
             moved[ids[(times > upto) & (times <= passed)]] = True
         rows = np.flatnonzero(moved[ids])
         rows = rows[np.argsort(ids[rows], kind="stable")]
-        found = pd.DataFrame(self.answers(table.take(rows), ids[rows], upto, passed), columns=ANSWER_COLUMNS)
+        found = pd.DataFrame(self.answers(table.take(rows), ids[rows], upto, passed), columns=ANSWERS.names)
 
         later = np.concatenate([times[times > passed] for times in (seen, due)])
         silent = np.ones(len(moved), dtype=bool)
@@ -227,9 +234,7 @@ def live_answers(
         F.col("result").isNull().alias("null_result"),
         F.coalesce("result", F.lit(0.0)).alias("result"),
     )
-    answers = by_bucket(request_rows.unionByName(reply_rows), buckets).transformWithStateInPandas(
-        AnswerCalls(grace_seconds, keep_seconds), ANSWERS, "append", "EventTime"
-    )
+    answers = in_buckets(request_rows.unionByName(reply_rows), buckets, AnswerCalls(grace_seconds, keep_seconds), ANSWERS)
     return answers.select(
         "request_id",
         "revision",

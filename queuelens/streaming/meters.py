@@ -7,7 +7,8 @@ therefore read both logs besides the resolution events. The watermark lies on lo
 no timeout, however long, puts behind. Read the event folder without a limit on files, so that
 what one micro-batch of the resolution wrote is read together.
 
-The state of a minute is its sums, so it stays small whatever the traffic.
+The state of a minute is its sums, so it stays small whatever the traffic. Each task adds up what it
+reads first, so few rows reach that state. Late rows are dropped, and counted, as such sums.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from queuelens.functions.columns import MINUTE_US, floor_time
 from queuelens.operators.resolution import COMPLETED, PENDING, REJECTED, TIMED_OUT
 from queuelens.streaming.resolution import DEFAULT_WAIT_SECONDS, request_gap
+from queuelens.streaming.sums import summed_by_task
 
 # Log time that one micro-batch of resolution events can span.
 DEFAULT_HORIZON = "2 hours"
@@ -61,23 +63,29 @@ def final_minutes(
     Returns ``window_start``, ``grouped``, ``sum_0`` and so on, and ``most``, the largest value of its kind.
     """
     minute = F.unix_micros(floor_time("submitted_at", MINUTE_US)).alias("minute_us")
-    until = lambda seconds: (F.unix_micros("at") + ((seconds + 1.0) * 1e6).cast("bigint")).alias("until_us")
-    timed = lambda log, at: log.withColumn("at", F.col(at)).withWatermark("at", horizon)
+    until = lambda at, seconds: (F.unix_micros(at) + ((seconds + 1.0) * 1e6).cast("bigint")).alias("until_us")
     none = [F.lit(None).cast("string").alias("grouped"), *(F.lit(0).cast("bigint").alias(n) for n in [*SUMS, "most"])]
     open_rows = [
-        timed(log, "logged_at").select(minute, "at", until(gap), F.lit(False).alias("counts"), *none)
+        summed_by_task(log.select(minute, F.col("logged_at").alias("at"), until("logged_at", gap)), ["minute_us"], [], ["at", "until_us"])
+        .withWatermark("at", horizon)
+        .select("minute_us", "at", "until_us", F.lit(False).alias("counts"), *none)
         for log, gap in ((requests, request_gap(wait_seconds)), (replies, F.lit(wait_seconds)))
     ]
     grouped = F.lit("") if group is None else group
     values = [*sums, *[F.lit(0)] * (len(SUMS) - len(sums)), F.lit(0) if most is None else most]
-    counted = timed(events, "known_at").select(
+    single = events.select(
         minute,
-        "at",
-        until(F.lit(0)),
+        F.col("known_at").alias("at"),
+        until("known_at", F.lit(0)),
         grouped.isNotNull().alias("counts"),
         grouped.alias("grouped"),
         *(F.coalesce(value.cast("bigint"), F.lit(0).cast("bigint")).alias(name) for name, value in zip([*SUMS, "most"], values)),
     )
+    counted = (
+        summed_by_task(single, ["minute_us", "counts", "grouped"], SUMS, ["at", "until_us", "most"])
+        .withWatermark("at", horizon)
+        .select(*single.columns)
+    )
     minutes = (
         counted.union(open_rows[0])
         .union(open_rows[1])
